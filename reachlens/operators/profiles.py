@@ -113,8 +113,9 @@ def page_cutoff(profile_pages: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> D
         "scholar_id",
         "page_no",
         "status",
-        F.size(
-            F.filter("entries", lambda e: e["reason"].isNull() & (e["year"] >= min_year))
+        F.coalesce(
+            F.size(F.filter("entries", lambda e: e["reason"].isNull() & (e["year"] >= min_year))),
+            F.lit(0),
         ).cast("bigint").alias("kept_entries"),
     )
     stops = (F.col("status") != 200) | (F.col("kept_entries") == 0)
