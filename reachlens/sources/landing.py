@@ -36,7 +36,9 @@ def select_resource(responses: DataFrame, source: str, resource: str | None = No
 def final_responses(responses: DataFrame) -> DataFrame:
     """One row per request of the newest run per entity, with its last attempt.
 
-    Columns: request key, snapshot_ts, status, body, usable.
+    Columns: request key, attempt, snapshot_ts, status, body, usable.  Applying it to
+    its own output (without ``usable``) returns the same rows, so stored final
+    responses can be merged with newly landed rows and decoded again.
     """
     newest = responses.groupBy(*ENTITY_KEY).agg(F.max("snapshot_ts").alias("snapshot_ts"))
     current = responses.join(newest, ENTITY_KEY + ["snapshot_ts"], "left_semi")
@@ -45,6 +47,7 @@ def final_responses(responses: DataFrame) -> DataFrame:
     )
     return last.select(
         *REQUEST_KEY,
+        F.col("final.attempt").alias("attempt"),
         F.col("final.snapshot_ts").alias("snapshot_ts"),
         F.col("final.status").alias("status"),
         F.col("final.body").alias("body"),
