@@ -164,12 +164,19 @@ def video_report(
         F.col("subscribers").isNotNull() & F.col("views").isNotNull() & F.col("videos").isNotNull()
     )
     listed, failed_pages = video_listing(responses, complete)
-    failed_stats = (
-        listed.filter(F.col("stats_usable").isNotNull() & ~F.col("stats_usable"))
-        .select("channel_id")
-        .distinct()
-        .withColumn("reason", F.lit("failed_statistics"))
+    years = list(range(first_year, last_year + 1))
+    # one aggregate per channel: yearly counts and whether any listed video's
+    # statistics lookup failed (which rejects the channel)
+    per_channel = listed.groupBy("channel_id").agg(
+        F.max(F.coalesce(~F.col("stats_usable"), F.lit(False))).alias("stats_failed"),
+        *[F.count_if(F.col("has_stats") & (leading_year(F.col("published_at")) == y)).alias(f"videos_{y}") for y in years],
+        *[
+            F.sum(F.when(F.col("has_stats") & (leading_year(F.col("published_at")) == y), F.coalesce("views", F.lit(0))))
+            .alias(f"views_{y}")
+            for y in years
+        ],
     )
+    failed_stats = per_channel.filter("stats_failed").select("channel_id", F.lit("failed_statistics").alias("reason"))
     rejected = (
         tracked.join(counters, "channel_id", "left_anti").withColumn("reason", F.lit("unknown_channel"))
         .unionByName(
@@ -180,12 +187,10 @@ def video_report(
         .unionByName(failed_pages.select("channel_id", "reason"))
         .unionByName(failed_stats)
     )
-    reported = complete.join(rejected.select("channel_id"), "channel_id", "left_anti")
-    facts = video_facts_of(listed)
-    years = list(range(first_year, last_year + 1))
-    yearly = facts.groupBy("channel_id").agg(
-        *[F.count_if(F.col("year") == y).alias(f"videos_{y}") for y in years],
-        *[F.sum(F.when(F.col("year") == y, F.col("views"))).alias(f"views_{y}") for y in years],
+    reported = (
+        complete.join(failed_pages.select("channel_id"), "channel_id", "left_anti")
+        .join(per_channel, "channel_id", "left")
+        .filter(~F.coalesce("stats_failed", F.lit(False)))
     )
     zero = F.lit(0).cast("bigint")
     rows = [
@@ -206,8 +211,7 @@ def video_report(
         )
     )
     report = (
-        reported.join(yearly, "channel_id", "left")
-        .select("channel_id", F.explode(F.array(*rows)).alias("r"))
+        reported.select("channel_id", F.explode(F.array(*rows)).alias("r"))
         .select("channel_id", "r.year", "r.videos", "r.views", "r.subscribers")
     )
     return report, rejected

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachlens.session import use_utc
+from reachlens.session import shared_root, use_utc
 from reachlens.sources import landing
+from reachlens.sources.sinks import stage
 from reachlens.sources.tables import read_table
 
 
@@ -22,3 +23,10 @@ def response_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 def response_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests whose final response is an HTTP error or an unreadable body."""
     return landing.response_rejects(responses_table(spark, base_dir))
+
+
+def decoded_sources(spark: SparkSession, base_dir: str, sources: list[str]) -> DataFrame:
+    """Final responses of ``sources`` decoded once and staged, for jobs that read many
+    resources of them; operators accept this frame in place of the landing table."""
+    raw = responses_table(spark, base_dir)
+    return stage(landing.final_of_sources(raw, sources), shared_root(spark), "decoded-" + "-".join(sources))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reachlens.operators import profiles
 from reachlens.operators.rosters import scholar_roster_ids
-from reachlens.session import use_utc
+from reachlens.session import shared_root, use_utc
+from reachlens.sources.sinks import stage
 from reachlens.sources.tables import read_table
 
 
@@ -74,7 +75,7 @@ def researcher_report(spark: SparkSession, base_dir: str) -> DataFrame:
     citations_Y columns by name for each observed year, and the h-index."""
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
     pages = _pages(spark, base_dir)
-    pubs = profiles.publications_since(ids, pages)
+    pubs = stage(profiles.publications_since(ids, pages), shared_root(spark), "publications")
     years = profiles.observed_years(pubs)
     joined = profiles.h_index_join(profiles.researcher_totals(pubs), ids, profiles.h_index_extract(pages))
     wide = profiles.researcher_year_columns(pubs, years)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators import series, videos
-from reachlens.plans.landing import responses_table
+from reachlens.plans.landing import decoded_sources, responses_table
 from reachlens.sources.tables import read_table
 
 
@@ -17,21 +17,21 @@ def channel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed videos of each channel's kept listing pages."""
-    return videos.video_pages(responses_table(spark, base_dir))
+    return videos.video_pages(decoded_sources(spark, base_dir, ["youtube"]))
 
 
 def video_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed videos with statistics, publication year and lifetime views."""
-    return videos.video_facts(responses_table(spark, base_dir))
+    return videos.video_facts(decoded_sources(spark, base_dir, ["youtube"]))
 
 
 def videos_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Video count and view sum per channel and publication year."""
-    return videos.videos_yearly(responses_table(spark, base_dir))
+    return videos.videos_yearly(decoded_sources(spark, base_dir, ["youtube"]))
 
 
 def video_report_with_rejects(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    responses = responses_table(spark, base_dir)
+    responses = decoded_sources(spark, base_dir, ["youtube"])
     roster = read_table(spark, base_dir, "channel_roster")
     return videos.video_report(roster, responses)
 
@@ -44,7 +44,7 @@ def video_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cumulative_growth(spark: SparkSession, base_dir: str, first_year: int = series.DEFAULT_FIRST_YEAR) -> DataFrame:
     """Running total of each channel's yearly views, shown from ``first_year`` on."""
-    yearly = videos.videos_yearly(responses_table(spark, base_dir))
+    yearly = videos.videos_yearly(decoded_sources(spark, base_dir, ["youtube"]))
     values = yearly.select("channel_id", "year", F.col("views").alias("value"))
     return series.cumulative(values, ["channel_id"], first_year).select(
         "channel_id", "year", "value", "cumulative"

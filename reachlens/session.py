@@ -30,3 +30,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Folder on shared storage for staged tables and streaming state: the checkpoint
+    folder the cluster names, else the session's warehouse folder (where managed
+    tables live)."""
+    root = checkpoint_dir(spark)
+    if root:
+        return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_reachlens"

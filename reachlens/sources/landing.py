@@ -76,9 +76,26 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     )
 
 
+def is_final(responses: DataFrame) -> bool:
+    """True for the output of ``final_responses`` (already one row per request)."""
+    return "usable" in responses.columns
+
+
+def final_of(responses: DataFrame, source: str, resource: str | None = None) -> DataFrame:
+    """Final requests of one source/resource, from raw landed rows or an already
+    decoded frame (such as a stored decoded table), without decoding twice."""
+    selected = select_resource(responses, source, resource)
+    return selected if is_final(responses) else final_responses(selected)
+
+
+def final_of_sources(responses: DataFrame, sources: list[str]) -> DataFrame:
+    """Final requests of several sources at once, for staging before a report."""
+    return final_responses(responses.filter(F.col("source").isin(sources)))
+
+
 def usable(responses: DataFrame, source: str, resource: str, schema: str | None = None) -> DataFrame:
     """Usable final responses of one resource, the body parsed into ``j`` when a schema is given."""
-    decoded = decode_responses(select_resource(responses, source, resource))
+    decoded = final_of(responses, source, resource).filter("usable").select(*REQUEST_KEY, "snapshot_ts", "body")
     if schema is not None:
         decoded = decoded.withColumn("j", F.from_json("body", schema))
     return decoded
@@ -86,7 +103,7 @@ def usable(responses: DataFrame, source: str, resource: str, schema: str | None
 
 def requests(responses: DataFrame, source: str, resource: str, schema: str | None = None) -> DataFrame:
     """All final requests of one resource with a ``usable`` flag; usable bodies parsed into ``j``."""
-    final = final_responses(select_resource(responses, source, resource))
+    final = final_of(responses, source, resource)
     if schema is not None:
         final = final.withColumn("j", F.when(F.col("usable"), F.from_json("body", schema)))
     return final

@@ -9,6 +9,8 @@ folder so a bucket is never read and overwritten by the same job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,3 +75,16 @@ def rewrite_buckets(df: DataFrame, path: str, stage_path: str) -> None:
         .partitionBy(BUCKET)
         .parquet(path)
     )
+
+
+def stage(df: DataFrame, root: str, label: str) -> DataFrame:
+    """Write an intermediate result once as Parquet under ``root`` and read it back.
+
+    Used where one job consumes the same intermediate result several times (decoded
+    responses feeding many joins): every consumer then scans the staged files with its
+    own column pruning and filters instead of re-deriving the result.  The write also
+    cuts the lineage, so a lost executor recomputes from the staged files.
+    """
+    path = f"{root.rstrip('/')}/staged/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,16 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from reachlens.session import checkpoint_dir
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The checkpoint folder the cluster names; the session's warehouse folder (the
-    shared location of managed tables) when no checkpoint folder is configured."""
-    root = checkpoint_dir(spark)
-    if root:
-        return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_reachlens"
+from reachlens.session import shared_root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
