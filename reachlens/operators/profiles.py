@@ -1,8 +1,10 @@
 """Researcher profile pages (HTML): publication entries, the h-index and the page cut-off.
 
-Each page is one row; its publication entries are split out and parsed with array
-expressions inside that row (``transform`` over ``regexp_extract_all``), so per-page
-counts need no shuffle and only the per-researcher cut-off is an aggregate.
+Each page is one row.  Its publication entries are split out with
+``regexp_extract_all`` and ``posexplode`` and parsed with ordinary column expressions
+(generated code, each element pattern evaluated once per entry).  Per-page counts and
+the per-researcher cut-off are aggregates combined map-side, so a researcher with very
+many pages still spreads over many tasks until the final, small per-page rows.
 """
 
 from __future__ import annotations
@@ -44,43 +46,57 @@ def latest_pages(pages: DataFrame, only_ok: bool) -> DataFrame:
     )
 
 
-def parse_entry(entry: Column) -> Column:
-    """Parse one publication entry into a struct with the first failing rule as ``reason``."""
-    title = F.coalesce(html_text(first_inner_html(entry, TITLE)), F.lit(""))
-    line = html_text(first_inner_html(entry, AUTHOR_LINE))
+def entry_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per publication entry of each page: the page's columns other than
+    ``html``, the entry's position ``pos``, its fields and ``reason``, the first
+    failing rule (null for a valid entry).
+
+    Entries are split out first and parsed in an ordinary projection, so each element
+    pattern runs once per entry inside generated code.  Only 200 pages have entries;
+    with ``keep_empty`` a page without any still gives one row, with a null ``pos``.
+    """
+    found = F.when(F.col("status") == 200, inner_html_all(F.col("html"), ENTRY)).otherwise(
+        F.array().cast("array<string>")
+    )
+    split_out = F.posexplode_outer(found) if keep_empty else F.posexplode(found)
+    keys = [c for c in pages.columns if c != "html"]
+    entry = F.col("entry")
+    raw = pages.select(*keys, split_out.alias("pos", "entry")).select(
+        *keys,
+        "pos",
+        F.coalesce(html_text(first_inner_html(entry, TITLE)), F.lit("")).alias("title"),
+        html_text(first_inner_html(entry, AUTHOR_LINE)).alias("line"),
+        strip_ws(html_text(first_inner_html(entry, CITATIONS))).alias("cit"),
+        strip_ws(html_text(first_inner_html(entry, YEAR))).alias("yr"),
+    )
+    line, cit, yr = F.col("line"), F.col("cit"), F.col("yr")
     parts = F.split(line, SEPARATOR, -1)
     two = F.size(parts) == 2
-    cit_text = strip_ws(html_text(first_inner_html(entry, CITATIONS)))
-    year_text = strip_ws(html_text(first_inner_html(entry, YEAR)))
-    cit_blank = cit_text.isNull() | (cit_text == "")
-    year_blank = year_text.isNull() | (year_text == "")
+    cit_blank = cit.isNull() | (cit == "")
+    year_blank = yr.isNull() | (yr == "")
     reason = (
         F.when(line.isNull(), F.lit("no_author_line"))
         .when(F.size(parts) > 2, F.lit("bad_separator"))
-        .when(~cit_blank & ~cit_text.rlike(INTEGER_TEXT), F.lit("bad_citations"))
-        .when(~year_blank & ~year_text.rlike(INTEGER_TEXT), F.lit("bad_year"))
+        .when(~cit_blank & ~cit.rlike(INTEGER_TEXT), F.lit("bad_citations"))
+        .when(~year_blank & ~yr.rlike(INTEGER_TEXT), F.lit("bad_year"))
     )
-    return F.struct(
-        title.alias("title"),
+    return raw.select(
+        *keys,
+        "pos",
+        "title",
         F.when(two, F.get(parts, 0)).otherwise(line).alias("authors"),
         F.when(two, F.get(parts, 1)).otherwise(F.lit("")).alias("venue"),
-        F.when(cit_blank, F.lit(0).cast("bigint")).otherwise(int_text(cit_text)).alias("citations"),
-        F.when(year_blank, F.lit(None).cast("int")).otherwise(int_text(year_text).cast("int")).alias("year"),
+        F.when(cit_blank, F.lit(0).cast("bigint")).otherwise(int_text(cit)).alias("citations"),
+        F.when(year_blank, F.lit(None).cast("int")).otherwise(int_text(yr).cast("int")).alias("year"),
         reason.alias("reason"),
     )
 
 
-def with_entries(pages: DataFrame) -> DataFrame:
-    """Add ``entries``: the parsed publication entries of each page in page order."""
-    return pages.withColumn("entries", F.transform(inner_html_all(F.col("html"), ENTRY), parse_entry))
-
-
 def parsed_entries(profile_pages: DataFrame) -> DataFrame:
-    """Every entry of the 200 pages: scholar_id, page_no, pos, entry fields and reason."""
-    pages = with_entries(latest_pages(profile_pages, only_ok=True))
-    return pages.select("scholar_id", "page_no", F.posexplode("entries").alias("pos", "e")).select(
-        "scholar_id", "page_no", "pos", *[F.col(f"e.{c}").alias(c) for c in ENTRY_FIELDS], F.col("e.reason").alias("reason")
-    )
+    """Every entry of the latest 200 fetch of each page: scholar_id, page_no, pos,
+    entry fields and reason."""
+    pages = latest_pages(profile_pages, only_ok=True)
+    return entry_rows(pages).select("scholar_id", "page_no", "pos", *ENTRY_FIELDS, "reason")
 
 
 def publications_extract(profile_pages: DataFrame) -> DataFrame:
@@ -106,17 +122,24 @@ def h_index_extract(profile_pages: DataFrame) -> DataFrame:
     return first.select("scholar_id", F.coalesce(value, F.lit(0).cast("bigint")).alias("h_index"))
 
 
-def page_cutoff(profile_pages: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+def latest_entries(profile_pages: DataFrame) -> DataFrame:
+    """Entry rows of the latest fetch of every page, whatever its status, keeping a
+    row for pages without entries: the input of the page cut-off.  Jobs that need
+    both the cut-off and the entries parse the pages once through this frame."""
+    return entry_rows(latest_pages(profile_pages, only_ok=False), keep_empty=True)
+
+
+def kept_pages(entries: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """Pages read in order before the first failed page or page with no valid entry
-    from ``min_year`` on, with the number of such entries per page."""
-    pages = with_entries(latest_pages(profile_pages, only_ok=False)).select(
-        "scholar_id",
-        "page_no",
-        "status",
-        F.coalesce(
-            F.size(F.filter("entries", lambda e: e["reason"].isNull() & (e["year"] >= min_year))),
-            F.lit(0),
-        ).cast("bigint").alias("kept_entries"),
+    from ``min_year`` on, with the number of such entries per page.
+
+    ``entries`` are ``latest_entries`` rows.  Two aggregates, both combined map-side:
+    per page (status, kept entries), then per researcher the first stopping page; the
+    per-page rows are joined back to that bound.
+    """
+    kept_entry = F.col("pos").isNotNull() & F.col("reason").isNull() & (F.col("year") >= min_year)
+    pages = entries.groupBy("scholar_id", "page_no").agg(
+        F.max("status").alias("status"), F.count_if(kept_entry).cast("bigint").alias("kept_entries")
     )
     stops = (F.col("status") != 200) | (F.col("kept_entries") == 0)
     first_stop = pages.groupBy("scholar_id").agg(F.min(F.when(stops, F.col("page_no"))).alias("stop_at"))
@@ -127,17 +150,28 @@ def page_cutoff(profile_pages: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> D
     )
 
 
+def page_cutoff(profile_pages: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """Pages read in order before the first failed page or page with no valid entry
+    from ``min_year`` on, with the number of such entries per page."""
+    return kept_pages(latest_entries(profile_pages), min_year)
+
+
 def publications_since(
-    roster_ids: DataFrame, profile_pages: DataFrame, min_year: int = DEFAULT_MIN_YEAR
+    roster_ids: DataFrame, profile_pages: DataFrame, min_year: int = DEFAULT_MIN_YEAR, entries: DataFrame | None = None
 ) -> DataFrame:
     """Valid publications from ``min_year`` on of each sheet row's profile, within the
-    page cut-off, tagged with the row's name and segment."""
-    kept = page_cutoff(profile_pages, min_year).select("scholar_id", "page_no")
-    pubs = (
-        publications_extract(profile_pages)
-        .filter(F.col("year") >= min_year)
-        .join(kept, ["scholar_id", "page_no"], "left_semi")
-    )
+    page cut-off, tagged with the row's name and segment.
+
+    A kept page's latest fetch is a 200 page, so its entries are those of the latest
+    200 fetch; ``entries`` (``latest_entries`` of the pages, possibly staged) serves
+    both the cut-off and the publications.
+    """
+    if entries is None:
+        entries = latest_entries(profile_pages)
+    kept = kept_pages(entries, min_year).select("scholar_id", "page_no")
+    pubs = entries.filter(
+        F.col("pos").isNotNull() & F.col("reason").isNull() & (F.col("year") >= min_year)
+    ).join(kept, ["scholar_id", "page_no"], "left_semi")
     return roster_ids.join(pubs, "scholar_id").select(
         "row_no",
         "scholar_id",

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachlens.operators import articles, budget, dashboard, events, profiles, videos
 from reachlens.operators.rosters import scholar_roster_ids
 from reachlens.plans.landing import decoded_sources
-from reachlens.session import shared_root
-from reachlens.sources.sinks import stage
+from reachlens.plans.scholar import researcher_publications
 from reachlens.sources.tables import read_table
 
 
@@ -16,9 +15,7 @@ def growth_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative yearly growth of eight organisation-wide series from 2020."""
     responses = decoded_sources(spark, base_dir, ["youtube", "medium", "eventbrite"])
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
-    pubs = stage(
-        profiles.publications_since(ids, read_table(spark, base_dir, "profile_pages")), shared_root(spark), "publications"
-    )
+    pubs = researcher_publications(spark, base_dir, ids, read_table(spark, base_dir, "profile_pages"))
     segments = profiles.segment_yearly(pubs)
     report, _ = articles.article_report(responses)
     amounts, _ = budget.budget_report(read_table(spark, base_dir, "budget_sheet"))

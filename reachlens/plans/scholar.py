@@ -17,9 +17,21 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "profile_pages")
 
 
+def staged_entries(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Entry rows of the latest fetch of every page, parsed once and staged: the
+    cut-off and the publications both read them, and parsed entries are far smaller
+    than the HTML they come from."""
+    return stage(profiles.latest_entries(pages), shared_root(spark), "profile-entries")
+
+
+def researcher_publications(spark: SparkSession, base_dir: str, ids: DataFrame, pages: DataFrame) -> DataFrame:
+    """Kept publications of every sheet researcher, from pages parsed once."""
+    return profiles.publications_since(ids, pages, entries=staged_entries(spark, pages))
+
+
 def _pubs(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
-    return profiles.publications_since(ids, _pages(spark, base_dir))
+    return researcher_publications(spark, base_dir, ids, _pages(spark, base_dir))
 
 
 def publications_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +78,7 @@ def h_index_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Researcher totals joined on name to every sheet row's h-index."""
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
     pages = _pages(spark, base_dir)
-    totals = profiles.researcher_totals(profiles.publications_since(ids, pages))
+    totals = profiles.researcher_totals(researcher_publications(spark, base_dir, ids, pages))
     return profiles.h_index_join(totals, ids, profiles.h_index_extract(pages))
 
 
@@ -75,7 +87,7 @@ def researcher_report(spark: SparkSession, base_dir: str) -> DataFrame:
     citations_Y columns by name for each observed year, and the h-index."""
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
     pages = _pages(spark, base_dir)
-    pubs = stage(profiles.publications_since(ids, pages), shared_root(spark), "publications")
+    pubs = researcher_publications(spark, base_dir, ids, pages)
     years = profiles.observed_years(pubs)
     joined = profiles.h_index_join(profiles.researcher_totals(pubs), ids, profiles.h_index_extract(pages))
     wide = profiles.researcher_year_columns(pubs, years)
