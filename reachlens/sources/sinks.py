@@ -30,8 +30,17 @@ def replace_table(df: DataFrame, path: str) -> bool:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header plus rows, missing values written as blank fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+    """Header plus rows, missing values written as blank fields; cell text is written
+    as it is (the writer would otherwise trim leading and trailing white space)."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def replace_table_or_csv(df: DataFrame, path: str, csv_path: str) -> str:

@@ -29,6 +29,16 @@ def test_csv_has_header_and_blank_nulls(spark):
     assert "2019," in lines
 
 
+def test_csv_keeps_white_space_of_cells(spark):
+    from reachlens.sources.tables import read_sheet_csv
+
+    path = tempfile.mkdtemp(prefix="csv-") + "/c"
+    df = spark.createDataFrame([(2, " a ", "\tb", "c\n")], "row_no bigint, name string, segment string, google_scholar string")
+    write_csv(df.coalesce(1), path)
+    back = read_sheet_csv(spark, path, "scholar_sheet").collect()
+    assert [(r.row_no, r.name, r.segment, r.google_scholar) for r in back] == [(2, " a ", "\tb", "c\n")]
+
+
 def test_failed_table_write_falls_back_to_csv(spark):
     root = tempfile.mkdtemp(prefix="fallback-")
     blocked = os.path.join(root, "blocked")
@@ -66,3 +76,38 @@ def test_publishers_write_reports_and_rejects(spark, sf_tiny):
     assert report.groupBy("channel_id").count().filter("count != 7").count() == 0
     split = publish_event_records(spark, sf_tiny, out)
     assert split["events"]
+
+
+def test_sheet_csv_round_trip(spark, sf_tiny):
+    from reachlens.sources.tables import read_sheet_csv, read_table
+
+    roster = read_table(spark, sf_tiny, "channel_roster")
+    path = tempfile.mkdtemp(prefix="sheet-") + "/roster"
+    write_csv(roster.coalesce(1), path)
+    back = read_sheet_csv(spark, path, "channel_roster")
+    assert back.schema == roster.schema
+    # blank cells come back as null, exactly as they were written
+    blank_to_null = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                     for c, t in roster.dtypes]
+    want = roster.select(*blank_to_null)
+    assert want.exceptAll(back).count() == 0 and back.exceptAll(want).count() == 0
+
+
+def test_sheet_csv_without_row_numbers_counts_rows_from_two(spark):
+    from reachlens.sources.tables import read_budget_csv, read_sheet_csv
+
+    folder = tempfile.mkdtemp(prefix="sheet-")
+    # made-up sheet export: a quoted name with a comma and a line break, a missing segment
+    with open(os.path.join(folder, "scholars.csv"), "w") as f:
+        f.write('name,segment,google_scholar\n"Doe, Jane\nPhD",rgl_a,https://x/citations?user=AB1\nRoe,,https://x/citations?user=CD2\n')
+    rows = read_sheet_csv(spark, folder, "scholar_sheet").orderBy("row_no").collect()
+    assert [(r.row_no, r.name, r.segment) for r in rows] == [(2, "Doe, Jane\nPhD", "rgl_a"), (3, "Roe", None)]
+
+    budget_dir = tempfile.mkdtemp(prefix="budget-")
+    with open(os.path.join(budget_dir, "budget.csv"), "w") as f:
+        f.write("Item,2020,2021,2022\nAnnual Budget,1000000,1200000,\nOther,1,2,3\n")
+    b = read_budget_csv(spark, budget_dir, "org").orderBy("row_no").collect()
+    assert [(r.entity_id, r.row_no, r.label, r.cells) for r in b] == [
+        ("org", 2, "Annual Budget", ["1000000", "1200000", None]),
+        ("org", 3, "Other", ["1", "2", "3"]),
+    ]
