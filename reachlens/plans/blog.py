@@ -71,3 +71,10 @@ def article_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per author: yearly rows for 2019-2025 plus a Total row with the follower count."""
     report, _ = article_report_with_rejects(spark, base_dir)
     return report
+
+
+def article_report_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Author handles left out of the article report: no user found, or a failed
+    article list page."""
+    _, rejected = article_report_with_rejects(spark, base_dir)
+    return rejected.select("handle", "reason")

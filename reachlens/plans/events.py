@@ -50,6 +50,12 @@ def event_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def event_report_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts without an organisation and organisations whose event list failed."""
+    _, rejected = event_report_with_rejects(spark, base_dir)
+    return rejected.select("entity_id", "reason")
+
+
 def kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of headline counts: events and capacity, kept publications and citations.
 

@@ -25,6 +25,12 @@ def response_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.response_rejects(responses_table(spark, base_dir))
 
 
+def response_rejects_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source, resource, entity and collection run: the number of rejected requests
+    by reason, to watch the health of the collectors run after run."""
+    return landing.rejects_by_entity(landing.response_rejects(responses_table(spark, base_dir)))
+
+
 def decoded_sources(spark: SparkSession, base_dir: str, sources: list[str]) -> DataFrame:
     """Final responses of ``sources`` decoded once and staged, for jobs that read many
     resources of them; operators accept this frame in place of the landing table."""

@@ -42,6 +42,13 @@ def video_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+def video_report_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracked channels left out of the video report, one row per reason: unknown to
+    the platform, missing counters, a failed listing page or a failed statistics lookup."""
+    _, rejected = video_report_with_rejects(spark, base_dir)
+    return rejected.select("channel_id", "reason")
+
+
 def cumulative_growth(spark: SparkSession, base_dir: str, first_year: int = series.DEFAULT_FIRST_YEAR) -> DataFrame:
     """Running total of each channel's yearly views, shown from ``first_year`` on."""
     yearly = videos.videos_yearly(decoded_sources(spark, base_dir, ["youtube"]))

@@ -76,6 +76,13 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_entity(rejects: DataFrame) -> DataFrame:
+    """Rejected requests counted per entity, collection run and reason."""
+    return rejects.groupBy("source", "resource", "entity_id", "snapshot_ts", "reason").agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
 def is_final(responses: DataFrame) -> bool:
     """True for the output of ``final_responses`` (already one row per request)."""
     return "usable" in responses.columns

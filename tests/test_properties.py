@@ -62,3 +62,19 @@ def test_plans_have_no_python_udf_and_push_filters(spark, sf_small):
     decode = landing.response_rejects(spark, sf_small)
     text = decode.filter(F.col("source") == "youtube")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source), EqualTo(source,youtube)" in text
+
+
+def test_every_tracked_channel_is_reported_or_rejected(spark, odd_dir, sf_small):
+    from reachlens.operators.rosters import channel_roster_clean
+
+    for base in (sf_small, odd_dir):
+        tracked = {r.channel_id for r in channel_roster_clean(read_table(spark, base, "channel_roster")).collect()}
+        reported = {r.channel_id for r in youtube.video_report(spark, base).select("channel_id").distinct().collect()}
+        rejected = {r.channel_id for r in youtube.video_report_rejects(spark, base).collect()}
+        assert reported | rejected == tracked
+        assert not reported & rejected
+
+
+def test_rejects_by_entity_add_up_to_rejects(spark, odd_dir):
+    per_entity = landing.response_rejects_by_entity(spark, odd_dir).agg(F.sum("requests")).first()[0]
+    assert per_entity == landing.response_rejects(spark, odd_dir).count()
