@@ -65,27 +65,38 @@ def video_statistics(responses: DataFrame) -> DataFrame:
     )
 
 
-def video_listing(responses: DataFrame, channels: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Listed videos of each channel's kept pages, and the channels whose reading failed.
+def _as_is(df: DataFrame, label: str) -> DataFrame:
+    return df
 
-    ``channels`` (channel_id, videos) gives the video count N; by default every channel
-    with a usable response and integer-text videoCount.  Items carry page_no, pos,
-    video_id, published_at, has_stats, stats_usable and views.
-    """
-    if channels is None:
-        channels = channel_counters(responses).filter(F.col("videos").isNotNull())
-    channels = channels.select("channel_id", "videos")
+
+def listing_rows(responses: DataFrame, channels: DataFrame) -> DataFrame:
+    """One row per listed item of every listing page of ``channels`` (channel_id,
+    videos), with the page's ``usable`` and ``has_next`` flags and the item's statistics
+    lookup; a page without items (or unusable) keeps one row with a null ``pos``.
+
+    Each page body is parsed once here and only narrow columns leave this step."""
+    token = F.col("j.nextPageToken")
     pages = (
         requests(responses, "youtube", "video_page", VIDEO_PAGE_SCHEMA)
-        .select(F.col("entity_id").alias("channel_id"), "page_no", "usable", "j")
-        .join(channels, "channel_id")
+        .select(
+            F.col("entity_id").alias("channel_id"),
+            "page_no",
+            "usable",
+            F.coalesce(token.isNotNull() & (token != ""), F.lit(False)).alias("has_next"),
+            F.when(F.col("usable"), F.col("j.items")).alias("items"),
+        )
+        .join(channels.select("channel_id", "videos"), "channel_id")
     )
-    items = (
-        pages.filter("usable")
-        .select("channel_id", "page_no", F.posexplode("j.items").alias("pos", "item"))
+    return (
+        pages.select(
+            "channel_id", "page_no", "usable", "has_next", "videos", F.posexplode_outer("items").alias("pos", "item")
+        )
         .select(
             "channel_id",
             "page_no",
+            "usable",
+            "has_next",
+            "videos",
             "pos",
             F.col("item.id.videoId").alias("video_id"),
             F.col("item.snippet.publishedAt").alias("published_at"),
@@ -93,30 +104,46 @@ def video_listing(responses: DataFrame, channels: DataFrame | None = None) -> tu
         .join(video_statistics(responses), ["channel_id", "video_id"], "left")
         .withColumn("has_stats", F.coalesce("has_stats", F.lit(False)))
     )
-    per_page = items.groupBy("channel_id", "page_no").agg(
-        F.count_if("has_stats").alias("with_stats")
-    )
-    token = F.col("j.nextPageToken")
-    meta = (
-        pages.select("channel_id", "page_no", "usable", "videos", (token.isNotNull() & (token != "")).alias("has_next"))
-        .join(per_page, ["channel_id", "page_no"], "left")
-        .withColumn(
-            "seen",
-            F.sum(F.coalesce("with_stats", F.lit(0))).over(
-                Window.partitionBy("channel_id")
-                .orderBy("page_no")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
+
+
+def video_listing(
+    responses: DataFrame, channels: DataFrame | None = None, keep=_as_is
+) -> tuple[DataFrame, DataFrame]:
+    """Listed videos of each channel's kept pages, and the channels whose reading failed.
+
+    ``channels`` (channel_id, videos) gives the video count N; by default every channel
+    with a usable response and integer-text videoCount.  Items carry page_no, pos,
+    video_id, published_at, has_stats, stats_usable and views.  ``keep(df, label)``
+    materialises the listing rows, which are read twice (page counts and the kept
+    items); jobs pass a function that stages them.
+    """
+    if channels is None:
+        channels = channel_counters(responses).filter(F.col("videos").isNotNull())
+    rows = keep(listing_rows(responses, channels), "video-listing")
+    # one aggregate per page gives its flags and how many of its items have statistics
+    meta = rows.groupBy("channel_id", "page_no").agg(
+        F.max("usable").alias("usable"),
+        F.max("has_next").alias("has_next"),
+        F.max("videos").alias("videos"),
+        F.count_if(F.col("pos").isNotNull() & F.col("has_stats")).alias("with_stats"),
+    ).withColumn(
+        "seen",
+        F.sum("with_stats").over(
+            Window.partitionBy("channel_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
     )
     stop = ~F.col("has_next") | (F.col("seen") >= F.col("videos"))
     kept, failed = kept_pages(meta, "channel_id", stop)
-    listed = items.join(kept.select("channel_id", "page_no"), ["channel_id", "page_no"], "left_semi")
-    return listed, failed.withColumnRenamed("channel_id", "channel_id")
+    listed = (
+        rows.filter(F.col("pos").isNotNull())
+        .join(kept.select("channel_id", "page_no"), ["channel_id", "page_no"], "left_semi")
+        .select("channel_id", "page_no", "pos", "video_id", "published_at", "stats_usable", "has_stats", "views")
+    )
+    return listed, failed
 
 
-def video_pages(responses: DataFrame) -> DataFrame:
-    listed, _ = video_listing(responses)
+def video_pages(responses: DataFrame, keep=_as_is) -> DataFrame:
+    listed, _ = video_listing(responses, keep=keep)
     return listed.select("channel_id", "page_no", "pos", "video_id", "has_stats")
 
 
@@ -131,9 +158,9 @@ def video_facts_of(listed: DataFrame) -> DataFrame:
     )
 
 
-def video_facts(responses: DataFrame) -> DataFrame:
+def video_facts(responses: DataFrame, keep=_as_is) -> DataFrame:
     """Listed videos with statistics: publication year and lifetime views."""
-    listed, _ = video_listing(responses)
+    listed, _ = video_listing(responses, keep=keep)
     return video_facts_of(listed)
 
 
@@ -145,9 +172,9 @@ def videos_yearly_of(facts: DataFrame) -> DataFrame:
     )
 
 
-def videos_yearly(responses: DataFrame) -> DataFrame:
+def videos_yearly(responses: DataFrame, keep=_as_is) -> DataFrame:
     """Video count and view sum per channel and publication year (observed years only)."""
-    return videos_yearly_of(video_facts(responses))
+    return videos_yearly_of(video_facts(responses, keep))
 
 
 def video_report(
@@ -155,6 +182,7 @@ def video_report(
     responses: DataFrame,
     first_year: int = REPORT_FIRST_YEAR,
     last_year: int = REPORT_LAST_YEAR,
+    keep=_as_is,
 ) -> tuple[DataFrame, DataFrame]:
     """Seven rows per reported channel: each year's videos and views, then the channel's
     own counters as the Totals row.  Returns (report, rejected channels with a reason)."""
@@ -163,7 +191,7 @@ def video_report(
     complete = counters.filter(
         F.col("subscribers").isNotNull() & F.col("views").isNotNull() & F.col("videos").isNotNull()
     )
-    listed, failed_pages = video_listing(responses, complete)
+    listed, failed_pages = video_listing(responses, complete, keep)
     years = list(range(first_year, last_year + 1))
     # one aggregate per channel: yearly counts and whether any listed video's
     # statistics lookup failed (which rejects the channel)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.operators import articles, budget, dashboard, events, profiles, videos
 from reachlens.operators.rosters import scholar_roster_ids
-from reachlens.plans.landing import decoded_sources
+from reachlens.plans.landing import decoded_sources, stager
 from reachlens.plans.scholar import researcher_publications
 from reachlens.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def growth_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.growth_dashboard(
         segments,
         profiles.combined_series(segments),
-        videos.video_facts(responses),
+        videos.video_facts(responses, stager(spark)),
         report,
         events.attendees_yearly(responses),
         amounts,

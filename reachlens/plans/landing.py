@@ -31,6 +31,13 @@ def response_rejects_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.rejects_by_entity(landing.response_rejects(responses_table(spark, base_dir)))
 
 
+def stager(spark: SparkSession):
+    """``keep(df, label)`` for operators with an intermediate result read more than
+    once: writes it once under the shared folder and reads it back."""
+    root = shared_root(spark)
+    return lambda df, label: stage(df, root, label)
+
+
 def decoded_sources(spark: SparkSession, base_dir: str, sources: list[str]) -> DataFrame:
     """Final responses of ``sources`` decoded once and staged, for jobs that read many
     resources of them; operators accept this frame in place of the landing table."""
