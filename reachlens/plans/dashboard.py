@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.operators import articles, budget, dashboard, events, profiles, videos
 from reachlens.operators.rosters import scholar_roster_ids
-from reachlens.plans.landing import decoded_sources, stager
+from reachlens.plans.landing import decoded_sources, responses_table, stager
 from reachlens.plans.scholar import researcher_publications
 from reachlens.sources.tables import read_table
 
 
 def growth_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative yearly growth of eight organisation-wide series from 2020."""
-    responses = decoded_sources(spark, base_dir, ["youtube", "medium", "eventbrite"])
+    responses = decoded_sources(spark, base_dir, ["medium", "eventbrite"])
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
     pubs = researcher_publications(spark, base_dir, ids, read_table(spark, base_dir, "profile_pages"))
     segments = profiles.segment_yearly(pubs)
@@ -22,7 +22,7 @@ def growth_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.growth_dashboard(
         segments,
         profiles.combined_series(segments),
-        videos.video_facts(responses, stager(spark)),
+        videos.video_facts(responses_table(spark, base_dir), stager(spark)),
         report,
         events.attendees_yearly(responses),
         amounts,

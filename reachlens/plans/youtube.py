@@ -1,4 +1,8 @@
-"""Video channel jobs."""
+"""Video channel jobs.
+
+They read the landing table directly: each youtube resource is decoded where it is
+used, filtered at the scan, and the listing (read twice) is staged as narrow item
+rows, so no copy of the response bodies is written."""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators import series, videos
-from reachlens.plans.landing import decoded_sources, responses_table, stager
+from reachlens.plans.landing import responses_table, stager
 from reachlens.sources.tables import read_table
 
 
@@ -17,21 +21,21 @@ def channel_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed videos of each channel's kept listing pages."""
-    return videos.video_pages(decoded_sources(spark, base_dir, ["youtube"]), stager(spark))
+    return videos.video_pages(responses_table(spark, base_dir), stager(spark))
 
 
 def video_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listed videos with statistics, publication year and lifetime views."""
-    return videos.video_facts(decoded_sources(spark, base_dir, ["youtube"]), stager(spark))
+    return videos.video_facts(responses_table(spark, base_dir), stager(spark))
 
 
 def videos_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Video count and view sum per channel and publication year."""
-    return videos.videos_yearly(decoded_sources(spark, base_dir, ["youtube"]), stager(spark))
+    return videos.videos_yearly(responses_table(spark, base_dir), stager(spark))
 
 
 def video_report_with_rejects(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    responses = decoded_sources(spark, base_dir, ["youtube"])
+    responses = responses_table(spark, base_dir)
     roster = read_table(spark, base_dir, "channel_roster")
     return videos.video_report(roster, responses, keep=stager(spark))
 
@@ -51,7 +55,7 @@ def video_report_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cumulative_growth(spark: SparkSession, base_dir: str, first_year: int = series.DEFAULT_FIRST_YEAR) -> DataFrame:
     """Running total of each channel's yearly views, shown from ``first_year`` on."""
-    yearly = videos.videos_yearly(decoded_sources(spark, base_dir, ["youtube"]), stager(spark))
+    yearly = videos.videos_yearly(responses_table(spark, base_dir), stager(spark))
     values = yearly.select("channel_id", "year", F.col("views").alias("value"))
     return series.cumulative(values, ["channel_id"], first_year).select(
         "channel_id", "year", "value", "cumulative"
