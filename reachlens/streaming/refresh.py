@@ -7,8 +7,9 @@ The landing table is read as a stream.  Every micro-batch:
 2. finds the (entity, run) pairs the batch touched - a channel, company or
    organisation directly, a blog author through its handle search or user id;
 3. rebuilds the report rows of those pairs with the batch operators over that run's
-   state only, and replaces exactly those pairs in a report history (an empty rebuild
-   removes the pair, other pairs stay);
+   state, reading only the state buckets of the entities involved (the touched ones
+   and the users or accounts linked to them), and replaces exactly those pairs in a
+   report history (an empty rebuild removes the pair, other pairs stay);
 4. republishes, for the touched entities, the rows of each entity's newest run that
    yields rows.
 
@@ -103,17 +104,29 @@ def _merge_state(store: RefreshStore, batch: DataFrame, batch_id: int) -> None:
     rewrite_buckets(merged, store.state, store.stage("run_state", batch_id))
 
 
-def _touched_entities(landed: DataFrame, run_state: DataFrame) -> dict[str, DataFrame]:
-    """(entity, snapshot_ts) pairs of each report touched by the landed rows."""
-    pairs = landed.select("source", "resource", "entity_id", "snapshot_ts").distinct()
-    channels = pairs.filter(F.col("source") == "youtube").select(F.col("entity_id").alias("channel_id"), "snapshot_ts")
-    companies = pairs.filter(F.col("source") == "linkedin").select(F.col("entity_id").alias("company_id"), "snapshot_ts")
-    medium = pairs.filter(F.col("source") == "medium").select("entity_id", "snapshot_ts").distinct()
+def _links(run_state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Narrow lookups between entities whose rows a report combines: (handle,
+    snapshot_ts, user_id) from user searches and (account_id, snapshot_ts, org_id)
+    from organisation lists.  Both read only those resources' rows of the state."""
     searches = run_state.filter((F.col("source") == "medium") & (F.col("resource") == "user_search")).select(
         F.col("entity_id").alias("handle"),
         "snapshot_ts",
         F.get(F.from_json("body", articles.USER_SEARCH_SCHEMA)["users"], 0).alias("user_id"),
     )
+    orgs = run_state.filter((F.col("source") == "eventbrite") & (F.col("resource") == "organizations")).select(
+        F.col("entity_id").alias("account_id"),
+        "snapshot_ts",
+        F.get(F.from_json("body", events.ORGANIZATIONS_SCHEMA)["organizations"], 0)["id"].alias("org_id"),
+    )
+    return searches, orgs
+
+
+def _touched_entities(landed: DataFrame, searches: DataFrame, orgs: DataFrame) -> dict[str, DataFrame]:
+    """(entity, snapshot_ts) pairs of each report touched by the landed rows."""
+    pairs = landed.select("source", "resource", "entity_id", "snapshot_ts").distinct()
+    channels = pairs.filter(F.col("source") == "youtube").select(F.col("entity_id").alias("channel_id"), "snapshot_ts")
+    companies = pairs.filter(F.col("source") == "linkedin").select(F.col("entity_id").alias("company_id"), "snapshot_ts")
+    medium = pairs.filter(F.col("source") == "medium").select("entity_id", "snapshot_ts").distinct()
     by_handle = searches.join(medium.withColumnRenamed("entity_id", "handle"), ["handle", "snapshot_ts"], "left_semi")
     by_user = searches.join(medium.withColumnRenamed("entity_id", "user_id"), ["user_id", "snapshot_ts"], "left_semi")
     handles = by_handle.unionByName(by_user).select(F.col("handle").alias("entity_id"), "snapshot_ts").distinct()
@@ -124,12 +137,8 @@ def _touched_entities(landed: DataFrame, run_state: DataFrame) -> dict[str, Data
         F.col("entity_id").alias("account_id"), "snapshot_ts"
     )
     orgs_of_accounts = (
-        run_state.filter((F.col("source") == "eventbrite") & (F.col("resource") == "organizations"))
-        .join(accounts.withColumnRenamed("account_id", "entity_id"), ["entity_id", "snapshot_ts"], "left_semi")
-        .select(
-            F.get(F.from_json("body", events.ORGANIZATIONS_SCHEMA)["organizations"], 0)["id"].alias("org_id"),
-            "snapshot_ts",
-        )
+        orgs.join(accounts, ["account_id", "snapshot_ts"], "left_semi")
+        .select("org_id", "snapshot_ts")
         .filter(F.col("org_id").isNotNull())
     )
     return {
@@ -140,6 +149,20 @@ def _touched_entities(landed: DataFrame, run_state: DataFrame) -> dict[str, Data
     }
 
 
+def _needed_ids(report: Report, pairs: DataFrame, searches: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Entity ids (``entity_id`` of the state) whose rows a rebuild of ``pairs`` reads:
+    the reported entities, plus the users behind touched author handles or the
+    accounts listing touched organisations."""
+    own = pairs.select(F.col(report.entity).alias("entity_id"))
+    if report.name == "article_report":
+        users = searches.join(pairs.select(F.col("entity_id").alias("handle")), "handle", "left_semi")
+        return own.unionByName(users.select(F.col("user_id").alias("entity_id")))
+    if report.name == "event_report":
+        accounts = orgs.join(pairs.select("org_id"), "org_id", "left_semi")
+        return own.unionByName(accounts.select(F.col("account_id").alias("entity_id")))
+    return own
+
+
 def _rebuild(report: Report, run_rows: DataFrame, channel_roster: DataFrame, company_roster: DataFrame) -> DataFrame:
     if report.name == "video_report":
         out, _ = videos.video_report(channel_roster, run_rows)
@@ -179,12 +202,19 @@ def refresh_batch(
     landed = batch.select(*LANDING_COLUMNS).persist()
     try:
         _merge_state(store, landed, batch_id)
-        state = store.read_state(spark).drop(BUCKET).persist()
-        touched = _touched_entities(landed, state)
+        searches, orgs = _links(store.read_state(spark))
+        touched = _touched_entities(landed, searches, orgs)
         # collection runs in this batch: a short, calendar-bounded list
         runs = [r["snapshot_ts"] for r in landed.select("snapshot_ts").distinct().collect()]
         for report in REPORTS:
             pairs = touched[report.name]
+            # only the state buckets holding the rows these rebuilds read (partition
+            # pruning on the bucket folders); bounded by the bucket count
+            ids = _needed_ids(report, pairs, searches, orgs).filter(F.col("entity_id").isNotNull())
+            buckets = [r[BUCKET] for r in ids.select(store.entity_bucket("entity_id").alias(BUCKET)).distinct().collect()]
+            if not buckets:
+                continue
+            state = store.read_state(spark).filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
             fresh_parts = []
             for run in runs:
                 run_rows = state.filter(F.col("snapshot_ts") == F.lit(run))
@@ -193,13 +223,10 @@ def refresh_batch(
                 fresh_parts.append(
                     rebuilt.join(run_pairs, report.entity, "left_semi").withColumn("snapshot_ts", F.lit(run))
                 )
-            if not fresh_parts:
-                continue
             fresh = fresh_parts[0]
             for part in fresh_parts[1:]:
                 fresh = fresh.unionByName(part)
             _publish(store, report, fresh, pairs, batch_id)
-        state.unpersist()
     finally:
         landed.unpersist()
 

@@ -81,15 +81,18 @@ def newest_run_with_rows(spark, responses, channel_roster, company_roster):
     return expected
 
 
-def test_refresh_keeps_newest_run_with_rows(spark, landed, sf_tiny):
+# with many buckets a batch touches only some of them, so a rebuild that missed the
+# bucket of a linked user or account would show up as a wrong report
+@pytest.mark.parametrize("buckets", [4, 64])
+def test_refresh_keeps_newest_run_with_rows(spark, landed, sf_tiny, buckets):
     responses, files = landed
     channel_roster = read_table(spark, sf_tiny, "channel_roster")
     company_roster = read_table(spark, sf_tiny, "company_roster")
     root = tempfile.mkdtemp(prefix="refresh-")
     land(files, 1)
-    run_refresh(spark, landing_glob(files), root, channel_roster, company_roster, buckets=4)
+    run_refresh(spark, landing_glob(files), root, channel_roster, company_roster, buckets=buckets)
     land(files, len(files))
-    store = run_refresh(spark, landing_glob(files), root, channel_roster, company_roster, buckets=4,
+    store = run_refresh(spark, landing_glob(files), root, channel_roster, company_roster, buckets=buckets,
                         max_files_per_trigger=1)
     got = {(r["report"], r["entity_id"]): r["rows"] for r in stored_row_counts(spark, store).collect()}
     assert got == newest_run_with_rows(spark, responses, channel_roster, company_roster)
