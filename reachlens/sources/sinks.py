@@ -70,14 +70,20 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def rewrite_buckets(df: DataFrame, path: str, stage_path: str) -> None:
+def rewrite_buckets(df: DataFrame, path: str, stage_path: str, sort_by: list[str] | None = None) -> None:
     """Replace the bucket partitions present in ``df`` at ``path``; other buckets stay.
 
     ``df`` may read from ``path`` itself: it is written to ``stage_path`` first and the
-    target partitions are overwritten from the staged copy.
+    target partitions are overwritten from the staged copy.  With ``sort_by`` the rows
+    of each bucket are written in that order, so Parquet row-group statistics let
+    later reads that filter on those columns skip most of a bucket.
     """
     df.write.mode("overwrite").parquet(stage_path)
     staged = df.sparkSession.read.schema(df.schema).parquet(stage_path)
+    if sort_by:
+        # no shuffle: every task sorts its own rows, so each written file is ordered
+        # and a bucket holding a hot entity is still written by many tasks
+        staged = staged.sortWithinPartitions(BUCKET, *sort_by)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -31,6 +31,9 @@ REJECTS_SCHEMA = (
     "source string, resource string, entity_id string, item_id string, page_no int, "
     f"snapshot_ts timestamp, status int, reason string, {BUCKET} int"
 )
+# order of the rows within a bucket, so reads filtered by source and resource skip
+# the row groups of other resources
+STATE_ORDER = ["source", "resource", "entity_id"]
 LANDING_COLUMNS = ["source", "resource", "entity_id", "item_id", "page_no", "attempt", "status", "body", "snapshot_ts"]
 
 
@@ -72,7 +75,7 @@ class DecodeStore:
         old = self.read_state(spark).filter(F.col(BUCKET).isin(touched))
         final = landing.final_responses(old.select(*LANDING_COLUMNS).unionByName(landed.drop(BUCKET)))
         state = final.select(*LANDING_COLUMNS).withColumn(BUCKET, entity_bucket(self.buckets))
-        rewrite_buckets(state, self.state, self.stage("state", batch_id))
+        rewrite_buckets(state, self.state, self.stage("state", batch_id), sort_by=STATE_ORDER)
         current = self.read_state(spark).filter(F.col(BUCKET).isin(touched))
         checked = current.withColumn("usable", landing.usable_condition(F.col("status"), F.col("body")))
         decoded = checked.filter("usable").select(*landing.REQUEST_KEY, "snapshot_ts", "body", BUCKET)

@@ -35,6 +35,9 @@ from reachlens.streaming.decode import DEFAULT_BUCKETS, LANDING_COLUMNS, landing
 
 RUN_KEY = ["source", "resource", "entity_id", "item_id", "page_no", "snapshot_ts"]
 STATE_SCHEMA = SCHEMAS["responses"] + f", {BUCKET} int"
+# order of the state rows within a bucket: lookups by source and resource (user
+# searches, organisation lists) skip the row groups of other resources
+STATE_ORDER = ["source", "resource", "entity_id", "snapshot_ts"]
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,7 @@ def _merge_state(store: RefreshStore, batch: DataFrame, batch_id: int) -> None:
         return
     old = store.read_state(spark).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = final_per_run(old.unionByName(landed.drop(BUCKET))).withColumn(BUCKET, store.entity_bucket("entity_id"))
-    rewrite_buckets(merged, store.state, store.stage("run_state", batch_id))
+    rewrite_buckets(merged, store.state, store.stage("run_state", batch_id), sort_by=STATE_ORDER)
 
 
 def _links(run_state: DataFrame) -> tuple[DataFrame, DataFrame]:
