@@ -17,8 +17,7 @@ def series_rows(name: str, yearly: DataFrame, value_col: str) -> DataFrame:
 
 
 def growth_dashboard(
-    segments: DataFrame,
-    combined: DataFrame,
+    groups: DataFrame,
     facts: DataFrame,
     article_report: DataFrame,
     attendance: DataFrame,
@@ -26,8 +25,36 @@ def growth_dashboard(
     first_year: int = DEFAULT_FIRST_YEAR,
 ) -> DataFrame:
     """Union the eight yearly series into one long table and take one running total
-    per series (a window partitioned by series over a handful of yearly rows)."""
-    lead = segments.filter(F.col("group") == "lead")
+    per series (a window partitioned by series over a handful of yearly rows).
+
+    ``groups`` is ``group_series`` of the researchers' publications: its four series
+    come out of one aggregate, unpivoted here, so the publications are read once.
+    """
+    researcher_series = [
+        ("lead_publications", "lead_publications", F.col("lead_publications").isNotNull()),
+        ("lead_citations", "lead_citations", F.col("lead_publications").isNotNull()),
+        ("combined_publications", "combined_publications", F.lit(True)),
+        ("combined_citations", "combined_citations", F.lit(True)),
+    ]
+    researchers = (
+        groups.select(
+            F.col("year").cast("int").alias("year"),
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(name).alias("series"),
+                            F.col(col).cast(VALUE_TYPE).alias("value"),
+                            present.alias("present"),
+                        )
+                        for name, col, present in researcher_series
+                    ]
+                )
+            ).alias("s"),
+        )
+        .filter("s.present")
+        .select("s.series", "year", "s.value")
+    )
     views = facts.filter(F.col("year").isNotNull()).groupBy("year").agg(F.sum("views").alias("v"))
     claps = (
         article_report.filter(F.col("year").rlike("^[0-9]+$"))
@@ -39,11 +66,7 @@ def growth_dashboard(
         F.round(F.sum("budget") / F.lit(1000000), 2).alias("v")
     )
     long = (
-        series_rows("lead_publications", lead, "publications")
-        .unionByName(series_rows("lead_citations", lead, "citations"))
-        .unionByName(series_rows("combined_publications", combined, "publications"))
-        .unionByName(series_rows("combined_citations", combined, "citations"))
-        .unionByName(series_rows("views", views, "v"))
+        researchers.unionByName(series_rows("views", views, "v"))
         .unionByName(series_rows("claps", claps, "v"))
         .unionByName(series_rows("attendees", attendees, "v"))
         .unionByName(series_rows("budget", budget_m, "v"))

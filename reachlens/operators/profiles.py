@@ -268,6 +268,31 @@ def segment_yearly(pubs: DataFrame) -> DataFrame:
     )
 
 
+def group_series(pubs: DataFrame) -> DataFrame:
+    """Per year, the group leads' and both groups' publications and citations from a
+    single aggregate: (year, lead_publications, lead_citations, combined_publications,
+    combined_citations); the lead columns are null in years without lead publications."""
+    group = segment_group(F.col("researcher_segment"))
+    lead = group == "lead"
+    return (
+        pubs.filter(group.isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count_if(lead).alias("n_lead"),
+            F.sum(F.when(lead, F.col("citations"))).cast("bigint").alias("lead_citations"),
+            F.count(F.lit(1)).alias("combined_publications"),
+            F.sum("citations").cast("bigint").alias("combined_citations"),
+        )
+        .select(
+            "year",
+            F.when(F.col("n_lead") > 0, F.col("n_lead")).alias("lead_publications"),
+            "lead_citations",
+            "combined_publications",
+            "combined_citations",
+        )
+    )
+
+
 def combined_series(segments: DataFrame) -> DataFrame:
     """Lead and other researchers added together per year."""
     return segments.groupBy("year").agg(

@@ -16,12 +16,10 @@ def growth_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     responses = decoded_sources(spark, base_dir, ["medium", "eventbrite"])
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
     pubs = researcher_publications(spark, base_dir, ids, read_table(spark, base_dir, "profile_pages"))
-    segments = profiles.segment_yearly(pubs)
     report, _ = articles.article_report(responses)
     amounts, _ = budget.budget_report(read_table(spark, base_dir, "budget_sheet"))
     return dashboard.growth_dashboard(
-        segments,
-        profiles.combined_series(segments),
+        profiles.group_series(pubs),
         videos.video_facts(responses_table(spark, base_dir), stager(spark)),
         report,
         events.attendees_yearly(responses),

@@ -87,7 +87,8 @@ def researcher_report(spark: SparkSession, base_dir: str) -> DataFrame:
     citations_Y columns by name for each observed year, and the h-index."""
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
     pages = _pages(spark, base_dir)
-    pubs = researcher_publications(spark, base_dir, ids, pages)
+    # read three times (year list, totals, year columns): staged once
+    pubs = stage(researcher_publications(spark, base_dir, ids, pages), shared_root(spark), "publications")
     years = profiles.observed_years(pubs)
     joined = profiles.h_index_join(profiles.researcher_totals(pubs), ids, profiles.h_index_extract(pages))
     wide = profiles.researcher_year_columns(pubs, years)
