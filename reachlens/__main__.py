@@ -29,12 +29,12 @@ def main(argv: list[str]) -> int:
     use_utc(spark)
     command = argv[0]
     if command == "publish":
-        from reachlens.plans.publish import PUBLISHERS
+        from reachlens.plans.publish import PUBLISHERS, publish
 
         name, base_dir, out_dir = argv[1], argv[2], argv[3]
         names = list(PUBLISHERS) if name == "all" else [name]
         for n in names:
-            print(n, PUBLISHERS[n](spark, base_dir, out_dir))
+            print(n, publish(spark, n, base_dir, out_dir))
         return 0
     if command in ("decode-stream", "refresh"):
         from reachlens.sources.tables import read_table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachlens.operators import articles, lookups
 from reachlens.plans import blog, budget, companies, dashboard, events, landing, service, social, youtube
 from reachlens.plans.landing import decoded_sources, responses_table
-from reachlens.sources.sinks import replace_table, replace_table_or_csv
+from reachlens.sources.sinks import replace_table, replace_table_or_csv, staging_scope
 from reachlens.sources.tables import read_table
 
 
@@ -133,3 +133,9 @@ PUBLISHERS = {
     "publication_payload": publish_publication_payload,
     "lookup_rejects": publish_lookup_rejects,
 }
+
+
+def publish(spark: SparkSession, name: str, base_dir: str, out_dir: str) -> dict[str, object]:
+    """Run the publishing job ``name``; the tables it staged are removed afterwards."""
+    with staging_scope(spark):
+        return PUBLISHERS[name](spark, base_dir, out_dir)

@@ -9,7 +9,9 @@ folder so a bucket is never read and overwritten by the same job.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,14 +94,50 @@ def rewrite_buckets(df: DataFrame, path: str, stage_path: str, sort_by: list[str
     )
 
 
+_open_scopes = threading.local()
+
+
+@contextmanager
+def staging_scope(spark: SparkSession):
+    """Remove, when the block ends, the staged tables that ``stage`` wrote inside it.
+
+    Frames read from a staged table are lazy, so the files must outlive every action
+    on them: publishing jobs open a scope around their writes, and the tables staged
+    for those writes are deleted once the outputs are stored (also when a write
+    fails).  Only folders this process created in the scope are removed.
+    """
+    made: list[str] = []
+    scopes = getattr(_open_scopes, "stack", None)
+    if scopes is None:
+        scopes = _open_scopes.stack = []
+    scopes.append(made)
+    try:
+        yield
+    finally:
+        scopes.pop()
+        for path in made:
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete one folder through the Hadoop file system of its path (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def stage(df: DataFrame, root: str, label: str) -> DataFrame:
     """Write an intermediate result once as Parquet under ``root`` and read it back.
 
     Used where one job consumes the same intermediate result several times (decoded
     responses feeding many joins): every consumer then scans the staged files with its
     own column pruning and filters instead of re-deriving the result.  The write also
-    cuts the lineage, so a lost executor recomputes from the staged files.
+    cuts the lineage, so a lost executor recomputes from the staged files.  Inside a
+    ``staging_scope`` the staged folder is removed when the scope ends.
     """
     path = f"{root.rstrip('/')}/staged/{label}-{uuid.uuid4().hex}"
+    scopes = getattr(_open_scopes, "stack", None)
+    if scopes:
+        scopes[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,23 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from reachlens.plans.publish import publish_event_records, publish_video_report
-from reachlens.sources.sinks import bucket_of, read_if_exists, replace_table, replace_table_or_csv, rewrite_buckets, write_csv
+from reachlens.plans.publish import publish, publish_event_records, publish_video_report
+from reachlens.session import shared_root
+from reachlens.sources.sinks import (
+    bucket_of,
+    read_if_exists,
+    replace_table,
+    replace_table_or_csv,
+    rewrite_buckets,
+    stage,
+    staging_scope,
+    write_csv,
+)
+
+
+def _staged_folders(spark) -> set[str]:
+    folder = shared_root(spark).removeprefix("file:") + "/staged"
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
 
 
 def test_empty_result_keeps_old_rows(spark):
@@ -78,6 +93,27 @@ def test_publishers_write_reports_and_rejects(spark, sf_tiny):
     assert split["events"]
 
 
+def test_staging_scope_removes_only_what_it_staged(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    kept = stage(rows, shared_root(spark), "outside")
+    before = _staged_folders(spark)
+    with staging_scope(spark):
+        inner = stage(rows, shared_root(spark), "inside")
+        assert inner.count() == 2
+        assert len(_staged_folders(spark) - before) == 1
+    assert _staged_folders(spark) == before
+    assert kept.count() == 2
+
+
+def test_publish_leaves_no_staged_tables(spark, sf_tiny):
+    out = tempfile.mkdtemp(prefix="publish-")
+    before = _staged_folders(spark)
+    written = publish(spark, "article_report", sf_tiny, out)
+    assert written["article_report"] == "table"
+    assert _staged_folders(spark) == before
+    assert spark.read.parquet(f"{out}/article_report").count() > 0
+
+
 def test_sheet_csv_round_trip(spark, sf_tiny):
     from reachlens.sources.tables import read_sheet_csv, read_table
 
