@@ -3,7 +3,9 @@
 The landing table is read as a stream.  Every micro-batch:
 
 1. merges its rows into a per-run state: the final attempt of each request within each
-   collection run (``snapshot_ts``), partitioned by a hash bucket of the entity;
+   collection run (``snapshot_ts``), partitioned by a hash bucket of the entity, and
+   re-derives the narrow link tables (handle -> user, account -> organisation) of the
+   buckets it changed;
 2. finds the (entity, run) pairs the batch touched - a channel, company or
    organisation directly, a blog author through its handle search or user id;
 3. rebuilds the report rows of those pairs with the batch operators over that run's
@@ -76,6 +78,8 @@ class RefreshStore:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.state = f"{self.root}/run_state"
+        self.search_links = f"{self.root}/links/user_search"
+        self.org_links = f"{self.root}/links/organizations"
 
     def history(self, report: Report) -> str:
         return f"{self.root}/history/{report.name}"
@@ -89,6 +93,14 @@ class RefreshStore:
     def read_state(self, spark: SparkSession) -> DataFrame:
         return read_if_exists(spark, self.state, STATE_SCHEMA)
 
+    def read_links(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The link tables without their bucket column: (handle, snapshot_ts, user_id)
+        and (account_id, snapshot_ts, org_id)."""
+        return (
+            read_if_exists(spark, self.search_links, SEARCH_LINK_SCHEMA).drop(BUCKET),
+            read_if_exists(spark, self.org_links, ORG_LINK_SCHEMA).drop(BUCKET),
+        )
+
     def read_report(self, spark: SparkSession, report: Report) -> DataFrame:
         return read_if_exists(spark, self.published(report), f"{report.schema}, {BUCKET} int").drop(BUCKET)
 
@@ -105,25 +117,41 @@ def _merge_state(store: RefreshStore, batch: DataFrame, batch_id: int) -> None:
     old = store.read_state(spark).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = final_per_run(old.unionByName(landed.drop(BUCKET))).withColumn(BUCKET, store.entity_bucket("entity_id"))
     rewrite_buckets(merged, store.state, store.stage("run_state", batch_id), sort_by=STATE_ORDER)
+    _merge_links(spark, store, touched, batch_id)
+
+
+SEARCH_LINK_SCHEMA = f"handle string, snapshot_ts timestamp, user_id string, {BUCKET} int"
+ORG_LINK_SCHEMA = f"account_id string, snapshot_ts timestamp, org_id string, {BUCKET} int"
 
 
-def _links(run_state: DataFrame) -> tuple[DataFrame, DataFrame]:
+def state_links(run_state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Narrow lookups between entities whose rows a report combines: (handle,
     snapshot_ts, user_id) from user searches and (account_id, snapshot_ts, org_id)
-    from organisation lists.  Both read only those resources' rows of the state."""
+    from organisation lists, each with the state bucket of its row."""
     searches = run_state.filter((F.col("source") == "medium") & (F.col("resource") == "user_search")).select(
         F.col("entity_id").alias("handle"),
         "snapshot_ts",
         F.get(F.from_json("body", articles.USER_SEARCH_SCHEMA)["users"], 0).alias("user_id"),
+        BUCKET,
     )
     orgs = run_state.filter((F.col("source") == "eventbrite") & (F.col("resource") == "organizations")).select(
         F.col("entity_id").alias("account_id"),
         "snapshot_ts",
         F.get(F.from_json("body", events.ORGANIZATIONS_SCHEMA)["organizations"], 0)["id"].alias("org_id"),
+        BUCKET,
     )
     return searches, orgs
 
 
+def _merge_links(spark: SparkSession, store: RefreshStore, touched: list[int], batch_id: int) -> None:
+    """Re-derive the link rows of the touched state buckets (already merged) and
+    replace those buckets of the link tables; other buckets keep their rows, since a
+    bucket's state rows are only ever added to or superseded."""
+    searches, orgs = state_links(store.read_state(spark).filter(F.col(BUCKET).isin(touched)))
+    rewrite_buckets(searches, store.search_links, store.stage("search_links", batch_id))
+    rewrite_buckets(orgs, store.org_links, store.stage("org_links", batch_id))
+
+
 def _touched_entities(landed: DataFrame, searches: DataFrame, orgs: DataFrame) -> dict[str, DataFrame]:
     """(entity, snapshot_ts) pairs of each report touched by the landed rows."""
     pairs = landed.select("source", "resource", "entity_id", "snapshot_ts").distinct()
@@ -205,7 +233,7 @@ def refresh_batch(
     landed = batch.select(*LANDING_COLUMNS).persist()
     try:
         _merge_state(store, landed, batch_id)
-        searches, orgs = _links(store.read_state(spark))
+        searches, orgs = store.read_links(spark)
         touched = _touched_entities(landed, searches, orgs)
         # collection runs in this batch: a short, calendar-bounded list
         runs = [r["snapshot_ts"] for r in landed.select("snapshot_ts").distinct().collect()]

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from reachlens.operators import articles, events, videos
 from reachlens.plans.companies import followers_report
 from reachlens.sources import landing
+from reachlens.sources.sinks import BUCKET
 from reachlens.sources.tables import read_table
 from reachlens.streaming.decode import run_decode_stream
-from reachlens.streaming.refresh import REPORTS, run_refresh, stored_row_counts
+from reachlens.streaming.refresh import REPORTS, run_refresh, state_links, stored_row_counts
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,8 @@ def test_refresh_keeps_newest_run_with_rows(spark, landed, sf_tiny, buckets):
     got = {(r["report"], r["entity_id"]): r["rows"] for r in stored_row_counts(spark, store).collect()}
     assert got == newest_run_with_rows(spark, responses, channel_roster, company_roster)
     assert all(n == 7 for (rep, _), n in got.items() if rep in ("video_report", "company_followers_report"))
+    # the link tables, kept per touched bucket, equal the links of the whole state
+    for stored, derived in zip(store.read_links(spark), state_links(store.read_state(spark))):
+        derived = derived.drop(BUCKET)
+        assert stored.count() > 0
+        assert stored.exceptAll(derived).count() == 0 and derived.exceptAll(stored).count() == 0
