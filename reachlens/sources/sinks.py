@@ -3,8 +3,9 @@
 Stored reports are Parquet folders.  A full refresh replaces a table only when the new
 result has rows, so a failed collection run leaves the previous report in place.  An
 incremental refresh rewrites only the hash buckets of the entities it rebuilt, using
-dynamic partition overwrite; the rows to write are first staged under the job's
-folder so a bucket is never read and overwritten by the same job.
+dynamic partition overwrite; the rows to write are first staged in a folder of their
+own (removed after the rewrite) so a bucket is never read and overwritten by the same
+write.
 """
 
 from __future__ import annotations
@@ -72,26 +73,32 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def rewrite_buckets(df: DataFrame, path: str, stage_path: str, sort_by: list[str] | None = None) -> None:
+def rewrite_buckets(df: DataFrame, path: str, stage_prefix: str, sort_by: list[str] | None = None) -> None:
     """Replace the bucket partitions present in ``df`` at ``path``; other buckets stay.
 
-    ``df`` may read from ``path`` itself: it is written to ``stage_path`` first and the
-    target partitions are overwritten from the staged copy.  With ``sort_by`` the rows
-    of each bucket are written in that order, so Parquet row-group statistics let
-    later reads that filter on those columns skip most of a bucket.
+    ``df`` may read from ``path`` itself: it is first written to a new folder named
+    ``stage_prefix`` plus a unique suffix, the target partitions are overwritten from
+    that copy, and the copy is removed afterwards.  With ``sort_by`` the rows of each
+    bucket are written in that order, so Parquet row-group statistics let later reads
+    that filter on those columns skip most of a bucket.
     """
-    df.write.mode("overwrite").parquet(stage_path)
-    staged = df.sparkSession.read.schema(df.schema).parquet(stage_path)
-    if sort_by:
-        # no shuffle: every task sorts its own rows, so each written file is ordered
-        # and a bucket holding a hot entity is still written by many tasks
-        staged = staged.sortWithinPartitions(BUCKET, *sort_by)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    stage_path = f"{stage_prefix}-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(stage_path)
+        staged = spark.read.schema(df.schema).parquet(stage_path)
+        if sort_by:
+            # no shuffle: every task sorts its own rows, so each written file is ordered
+            # and a bucket holding a hot entity is still written by many tasks
+            staged = staged.sortWithinPartitions(BUCKET, *sort_by)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+    finally:
+        remove_folder(spark, stage_path)
 
 
 _open_scopes = threading.local()

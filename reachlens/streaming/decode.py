@@ -52,7 +52,8 @@ class DecodeStore:
         self.rejects = f"{self.root}/rejects"
 
     def stage(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/staging/{name}/batch={batch_id}"
+        """Name prefix of the copy a bucket rewrite stages (and removes) for a batch."""
+        return f"{self.root}/staging/{name}-batch{batch_id}"
 
     def read_state(self, spark: SparkSession) -> DataFrame:
         return read_if_exists(spark, self.state, STATE_SCHEMA)

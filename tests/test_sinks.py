@@ -73,14 +73,16 @@ def test_rewrite_buckets_only_touches_its_buckets(spark):
     rows = spark.createDataFrame([(f"e{i}", i) for i in range(20)], "e string, v int").withColumn(
         "bucket", bucket_of("e", buckets=4)
     )
-    rewrite_buckets(rows, path, stage + "/1")
+    rewrite_buckets(rows, path, stage + "/first")
     one = rows.filter(F.col("bucket") == 0).limit(1).collect()[0]
     changed = spark.createDataFrame([(one.e, 99, one.bucket)], "e string, v int, bucket int")
-    rewrite_buckets(changed, path, stage + "/2")
+    rewrite_buckets(changed, path, stage + "/second")
     stored = read_if_exists(spark, path, "e string, v int, bucket int")
     others = rows.filter(F.col("bucket") != one.bucket).count()
     assert stored.count() == others + 1
     assert stored.filter(F.col("e") == one.e).collect()[0].v == 99
+    # the staged copies are removed once the rewrite is stored
+    assert os.listdir(stage) == []
 
 
 def test_publishers_write_reports_and_rejects(spark, sf_tiny):

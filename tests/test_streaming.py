@@ -44,6 +44,11 @@ def landing_glob(files):
     return os.path.dirname(files[0][0]) + "/part*"
 
 
+def no_staged_copies(root: str) -> bool:
+    staging = os.path.join(root, "staging")
+    return not os.path.isdir(staging) or os.listdir(staging) == []
+
+
 def test_stream_decode_equals_batch_after_restart(spark, landed):
     responses, files = landed
     root = tempfile.mkdtemp(prefix="decode-")
@@ -60,6 +65,7 @@ def test_stream_decode_equals_batch_after_restart(spark, landed):
     # a second resume with nothing new changes nothing
     again = run_decode_stream(spark, landing_glob(files), root, buckets=4).read_decoded(spark)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+    assert no_staged_copies(root)
 
 
 def newest_run_with_rows(spark, responses, channel_roster, company_roster):
@@ -103,3 +109,4 @@ def test_refresh_keeps_newest_run_with_rows(spark, landed, sf_tiny, buckets):
         derived = derived.drop(BUCKET)
         assert stored.count() > 0
         assert stored.exceptAll(derived).count() == 0 and derived.exceptAll(stored).count() == 0
+    assert no_staged_copies(root)
