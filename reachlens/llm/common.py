@@ -22,10 +22,8 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 
 def extended(df: DataFrame, **added: str) -> StructType:
     """The schema of ``df`` followed by the given columns and types."""
-    schema = StructType([*df.schema.fields])
-    for name, kind in added.items():
-        schema.add(name, kind)
-    return schema
+    new = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
+    return StructType([*df.schema.fields, *new.fields])
 
 
 def documents(spark, input_dir: str) -> DataFrame:

@@ -109,6 +109,15 @@ class RollingHash:
         """Fingerprints of the spans [start, end)."""
         return mix((sums[ends] - sums[starts]) * self._inverses[starts])
 
+    def spans_at(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Fingerprints of spans from the differences of their running sums."""
+        return mix(differences * self._inverses[starts])
+
+    def powers(self, size: int) -> np.ndarray:
+        """Factors of the first ``size`` units in the running sums."""
+        self._grow(size)
+        return self._powers[:size]
+
     def grams(self, sums: np.ndarray, size: int) -> np.ndarray:
         """Fingerprints of every span of ``size`` units, in order."""
         count = max(0, len(sums) - size)

@@ -55,3 +55,28 @@ def rule_measures(text: str | None) -> dict[str, int]:
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(inside),
     }
+
+
+def shingle_set(text: str | None, size: int) -> set[tuple[str, ...]]:
+    own = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return {tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))} if own else set()
+
+
+def similar_groups(texts: dict[int, str | None], size: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and least reachable id of every document, comparing all pairs."""
+    sets = {key: shingle_set(text, size) for key, text in texts.items()}
+    group = {key: key for key in sets}
+
+    def root(key: int) -> int:
+        while group[key] != key:
+            key = group[key]
+        return key
+
+    keys = sorted(sets)
+    for i, a in enumerate(keys):
+        for b in keys[i + 1 :]:
+            x, y = sets[a], sets[b]
+            if x and y and min(len(x), len(y)) * 100 >= percent * max(len(x), len(y)) and len(x & y) * 100 >= percent * len(x | y):
+                low, high = sorted((root(a), root(b)))
+                group[high] = low
+    return {key: (len(sets[key]), root(key)) for key in keys}
