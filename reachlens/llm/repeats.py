@@ -128,24 +128,23 @@ def repeated_runs(docs: DataFrame, unit: Unit) -> DataFrame:
     again = F.col("run").bitwiseAND(1) == 1
     earlier = (F.col("doc_id") > F.col("first_doc")) | ((F.col("doc_id") == F.col("first_doc")) & again & F.lit(unit.within))
 
-    by_anchor = phrases.groupBy("anchor").agg(
-        F.min("doc_id").alias("first_doc"),
-        F.min("key").alias("low"),
-        F.max("key").alias("high"),
-        F.count(F.lit(1)).alias("copies"),
+    # written first, so that the joins read both sides from a shuffle and large keys can be split
+    anchors = phrases.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("anchor")
+    shared = staged(phrases.join(staged(anchors, "shared-anchors"), "anchor"), "phrases")
+    by_anchor = shared.groupBy("anchor").agg(
+        F.min("doc_id").alias("first_doc"), F.min("key").alias("low"), F.max("key").alias("high")
     )
-    by_anchor = by_anchor.filter("copies > 1").drop("copies")
-    shared = staged(phrases.join(by_anchor, "anchor"), "phrases")
+    shared = shared.join(staged(by_anchor, "anchor-phrases"), "anchor")
     settled = shared.filter((F.col("low") == F.col("high")) & earlier)
 
     contested = shared.filter(F.col("low") != F.col("high")).select("anchor", "key", "doc_id", "run")
-    first = contested.groupBy("anchor", "key").agg(F.min("doc_id").alias("first_doc"))
+    first = staged(contested.groupBy("anchor", "key").agg(F.min("doc_id").alias("first_doc")), "contested-phrases")
     contested = contested.join(first, ["anchor", "key"])
 
     edges = first.groupBy(F.col("first_doc").alias("doc_id")).agg(F.collect_set("anchor").alias("anchors"))
     windows = staged(docs.join(edges, "doc_id").mapInArrow(_edge_windows(unit), _SCHEMA), "edge-windows")
     index = windows.groupBy("anchor", "key").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("copies"))
-    windows = windows.join(index.filter("copies > 1"), ["anchor", "key"])
+    windows = windows.join(staged(index.filter("copies > 1").drop("copies"), "repeated-windows"), ["anchor", "key"])
 
     runs = [x.filter(earlier).select("doc_id", "run") for x in (contested, windows)]
     runs = settled.select("doc_id", "run").unionByName(runs[0]).unionByName(runs[1])
