@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm.common import documents
-from reachlens.llm.fingerprints import LOWER, SPANS, stretches, text_buffer
+from reachlens.llm.fingerprints import SPANS, stretches, text_buffer
 from reachlens.llm.ragged import spread
 
 GRAM = 12
@@ -49,7 +50,7 @@ def index_passages(rows: list[tuple[int, str | None]]) -> PassageIndex | None:
     """Index passages by (id, text); those under ``MIN_LETTERS`` letters and digits are left out."""
     ids, letters = [], []
     for item, text in rows:
-        data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
+        data = text_buffer(pc.utf8_lower(pa.array([text or ""])))[0]
         data = data[_LETTER[data]]
         if item is not None and len(data) >= MIN_LETTERS:
             ids.append(item)
@@ -58,7 +59,7 @@ def index_passages(rows: list[tuple[int, str | None]]) -> PassageIndex | None:
         return None
     sizes = np.array(list(map(len, letters)))
     edits = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - GRAM) // GRAM)
-    keys = np.concatenate([SPANS.grams(SPANS.sums(x), GRAM) for x in letters])
+    keys = np.concatenate([SPANS.plain_grams(SPANS.sums(x), GRAM) for x in letters])
     counts = sizes - GRAM + 1
     order = np.argsort(keys)
     maybe = np.zeros(1 << 22, bool)
@@ -86,14 +87,14 @@ def align(passage: np.ndarray, text: np.ndarray, starts: np.ndarray, band: int)
 def find_passages(index: PassageIndex, column: pa.Array) -> tuple[np.ndarray, ...]:
     """Passages in texts: text, passage id, edits, and the bytes where the part begins (give
     or take the edits) and ends.  Each passage is given once per text, at its best place."""
-    data, offsets = text_buffer(column)
+    data, offsets = text_buffer(pc.utf8_lower(column))
     found = [np.zeros((0, 5), np.int64)]
     for first, last, low, high in stretches(offsets, overlap=None):
-        part = LOWER[data[low:high]]
+        part = data[low:high]
         kept = np.flatnonzero(_LETTER[part])
         letters = part[kept]
         bounds = np.searchsorted(kept, offsets[first : last + 1] - low)
-        grams = SPANS.grams(SPANS.sums(letters), GRAM)
+        grams = SPANS.plain_grams(SPANS.sums(letters), GRAM)
         at = np.flatnonzero(index.maybe[(grams >> _FILTER_BITS).astype(np.int64)])
         left = np.searchsorted(index.keys, grams[at])
         count = np.searchsorted(index.keys, grams[at], "right") - left
@@ -105,8 +106,10 @@ def find_passages(index: PassageIndex, column: pa.Array) -> tuple[np.ndarray, ..
         # bands of twice the width, one width apart: any e + 1 diagonals lie in one of them
         width = index.edits[passage] + 1
         band = (diagonal + len(part)) // width
-        keys = np.column_stack([np.r_[text, text], np.r_[passage, passage], np.r_[band, band - 1]])
-        keys, hits = np.unique(keys, axis=0, return_counts=True) if len(keys) else (keys, keys[:, 0])
+        bands = int(band.max(initial=0)) + 2
+        keys = (text * len(index.ids) + passage) * bands + band + 1
+        keys, hits = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+        keys = np.column_stack([keys // bands // len(index.ids), keys // bands % len(index.ids), keys % bands - 1])
         keys = keys[hits >= index.needed[keys[:, 1]]]
         for item in np.unique(keys[:, 1]):
             own, budget = keys[keys[:, 1] == item], int(index.edits[item])
@@ -114,7 +117,10 @@ def find_passages(index: PassageIndex, column: pa.Array) -> tuple[np.ndarray, ..
             # one text at a time: an alignment never reaches into the next one
             for one in np.unique(own[:, 0]):
                 begin, end = bounds[one], bounds[one + 1]
-                edits, ends = align(index.letters[item], letters[begin:end], start[own[:, 0] == one] - begin, 4 * budget + 2)
+                exact = letters[begin:end].tobytes().find(index.letters[item].tobytes())
+                edits, ends = np.zeros(1, int), np.array([exact + len(index.letters[item])])
+                if exact < 0:
+                    edits, ends = align(index.letters[item], letters[begin:end], start[own[:, 0] == one] - begin, 4 * budget + 2)
                 best = edits.argmin()
                 if edits[best] <= budget:
                     stop = int(np.clip(ends[best], 1, end - begin)) + begin

@@ -120,8 +120,12 @@ class RollingHash:
 
     def grams(self, sums: np.ndarray, size: int) -> np.ndarray:
         """Fingerprints of every span of ``size`` units, in order."""
+        return mix(self.plain_grams(sums, size))
+
+    def plain_grams(self, sums: np.ndarray, size: int) -> np.ndarray:
+        """As ``grams``, for uses that compare fingerprints but not their low bits."""
         count = max(0, len(sums) - size)
-        return mix((sums[size:] - sums[:count]) * self._inverses[:count])
+        return (sums[size:] - sums[:count]) * self._inverses[:count]
 
 
 WORDS = RollingHash(101)

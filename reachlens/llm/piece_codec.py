@@ -26,6 +26,8 @@ _SPACE = ord(" ")
 _SLICE = 4 << 20
 # score of a character without a piece, below the lowest piece
 _UNKNOWN = 10.0
+# first bits of a fingerprint, by which most substrings are seen not to be pieces
+_FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class Pieces:
 
     texts: list[bytes]
     keys: np.ndarray
+    maybe: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     longest: int
@@ -67,9 +70,13 @@ def load_pieces(path: str) -> Pieces:
     cut[:128] = True
     cut[sorted({ord(c) for *_, piece in known for c in piece if c < "\x80"})] = False
     first_byte = next(i for i in range(size) if model.is_byte(i))
+    keys = np.array([x[0] for x in known], np.uint64)
+    maybe = np.zeros(1 << _FILTER_BITS, bool)
+    maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
     return Pieces(
         texts,
-        np.array([x[0] for x in known], np.uint64),
+        keys,
+        maybe,
         np.array([x[1] for x in known], np.int64),
         np.array([x[2] for x in known], float),
         max(len(x[3]) for x in known),
@@ -96,15 +103,21 @@ def segment_equal(pieces: Pieces, letters: np.ndarray) -> tuple[np.ndarray, np.n
         sizes = np.arange(min(pieces.longest, end), 0, -1)
         starts = end - sizes
         keys = _LETTERS.spans_at(sums[:, end : end + 1] - sums[:, starts], starts)
+        row, column = np.nonzero(pieces.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
+        keys = keys[row, column]
         at = np.minimum(np.searchsorted(pieces.keys, keys), len(pieces.keys) - 1)
         found = pieces.keys[at] == keys
-        scores = np.where(found, pieces.scores[at], -np.inf)
-        scores[:, -1] = np.where(found[:, -1], scores[:, -1], unknown)
+        row, column, at = row[found], column[found], at[found]
+        scores = np.full((count, len(sizes)), -np.inf)
+        scores[:, -1] = unknown
+        scores[row, column] = pieces.scores[at]
+        piece = np.full((count, len(sizes)), -1)
+        piece[row, column] = pieces.ids[at]
         scores += best[:, starts]
         choice = np.argmax(scores, axis=1)
         best[:, end] = scores[rows, choice]
         back[:, end] = sizes[choice]
-        last[:, end] = np.where(found[rows, choice], pieces.ids[at[rows, choice]], -1)
+        last[:, end] = piece[rows, choice]
     return back, last
 
 

@@ -13,7 +13,8 @@ from reachlens.llm.common import documents, extended, without
 from reachlens.llm.repeats import RUNS, Unit, covered, repeated_runs
 
 WINDOW_BYTES = 100
-ANCHOR_BYTES = 10
+# long enough not to recur by chance
+ANCHOR_BYTES = 32
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:

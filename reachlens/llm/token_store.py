@@ -72,8 +72,12 @@ class _Encoder:
         self._words = WordIds(self._encode)
 
     def _encode(self, words: list[bytes]) -> list[list[int]]:
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [x.ids for x in found]
+        # lower-case ASCII letters pass the tokenizer's text preparation unchanged
+        plain = [w.isalpha() and w.isascii() and w.islower() for w in words]
+        rest = [w.decode() for w, simple in zip(words, plain, strict=True) if not simple]
+        found = iter(self._tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        tokenize = self._tokenizer.model.tokenize
+        return [[x.id for x in tokenize(w.decode())] if simple else next(found).ids for w, simple in zip(words, plain, strict=True)]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive texts and the number of ids of each."""
