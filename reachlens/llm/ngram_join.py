@@ -22,10 +22,9 @@ from reachlens.llm.common import documents, staged
 from reachlens.llm.components import connected_components
 from reachlens.llm.fingerprints import LOWER, SPANS, mix, split_words, stretches, text_buffer, word_hashes
 
-BUCKETS = 64
+BUCKETS = 128
 # groups with more documents are compared block by block, every pair of blocks apart
 BLOCK = 1024
-ORDERS = 3
 _CELLS_BITS = 20
 _SLICES = 64
 
@@ -184,27 +183,26 @@ def _candidates(like: Likeness):
             size = np.bincount(group)
             dense = np.bincount(group[pairs[:, 0]], minlength=len(size)) > 4 * size
             member = np.unique(pairs[dense[group[pairs[:, 0]]]])
+            least = np.full(len(size), np.iinfo(np.int64).max)
+            np.minimum.at(least, group[member], doc[member])
             pairs = pairs[~dense[group[pairs[:, 0]]]]
             a, b = np.minimum(doc[pairs[:, 0]], doc[pairs[:, 1]]), np.maximum(doc[pairs[:, 0]], doc[pairs[:, 1]])
             missing = np.r_[np.zeros(len(a), bool), np.ones(len(member), bool)]
-            rows = [np.r_[token[pairs[:, 0]], token[member]], np.r_[blocks[pairs[:, 0]], blocks[member]], np.r_[a, doc[member]]]
             second = pa.array(np.r_[b, doc[member]], mask=missing)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, rows), second], ["token", "blocks", "a", "b"])
+            leader = pa.array(np.r_[b, least[group[member]]], mask=~missing)
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[a, doc[member]]), second, leader], ["a", "b", "leader"])
 
     return apply
 
 
 def _whole_sets(like: Likeness):
-    """Per document: the set, and its prefixes under the further orders."""
+    """Per document: its set, in order of fingerprint."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, shingles, bounds in shingle_sets(batch.column("text"), like.words):
                 columns = [batch.column("doc_id").slice(first, len(bounds) - 1), _lists(shingles, bounds)]
-                for order in range(1, ORDERS):
-                    rank = mix(shingles ^ mix(np.full(1, order, np.uint64)))
-                    columns.append(_lists(*_prefixes(shingles, bounds, rank, like)))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles", *[f"prefix{i}" for i in range(1, ORDERS)]])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
 
     return apply
 
@@ -242,6 +240,18 @@ def _links_within(like: Likeness):
     return apply
 
 
+def _deal(members: DataFrame, group: str) -> DataFrame:
+    """Rows of (``group``, ``doc_id``) in groups of two or more, each row with the ``blocks``
+    it is compared in.  A large group is dealt out as all pairs of its blocks, so each of its
+    rows appears once per block."""
+    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    sizes = sizes.withColumn("n", F.ceil(F.col("n") / BLOCK).cast("int"))
+    own = F.col("own")
+    blocks = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.least(i, own) * F.col("n") + F.greatest(i, own))
+    members = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int"))
+    return members.select(group, "doc_id", F.explode(blocks).alias("blocks"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of ``percent`` or more.
 
@@ -262,32 +272,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     nodes = sets.join(equal.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     tokens = nodes.select("doc_id", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    # a large group is dealt out as pairs of blocks, each document once per other block
-    count = F.ceil(F.col("copies") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.least(i, F.col("own")) * F.col("n") + F.greatest(i, F.col("own")))
-    members = tokens.join(shared, "token").withColumn("n", count).withColumn("own", own)
-    members = members.select("token", "doc_id", F.explode(others).alias("blocks"))
-    members = members.join(nodes.select("doc_id", "n_shingles", "buckets"), "doc_id")
+    members = _deal(tokens, "token").join(nodes.select("doc_id", "n_shingles", "buckets"), "doc_id")
     members = members.repartition("token", "blocks").sortWithinPartitions("token", "blocks")
-    found = staged(members.mapInArrow(_candidates(like), "token long, blocks int, a long, b long"), "candidates")
-
-    pairs = found.filter("b is not null").select("a", "b").distinct()
-    dense = found.filter("b is null").select("token", "blocks", F.col("a").alias("doc_id"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(dense.select("doc_id")).distinct()
-    prefixes = [f"prefix{i}" for i in range(1, ORDERS)]
-    schema = "doc_id long, shingles array<long>, " + ", ".join(f"{p} array<long>" for p in prefixes)
-    whole = staged(docs.join(needed, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_whole_sets(like), schema), "compared-sets")
-
-    a, b = (whole.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("shingles", *prefixes)]) for side in "ab")
-    pairs = pairs.join(a, "a").join(b, "b")
-    for prefix in prefixes:
-        pairs = pairs.filter(F.arrays_overlap(f"{prefix}_a", f"{prefix}_b"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
-    links = pairs.filter(common * 100 >= union * percent).select("a", "b")
-    within = dense.join(whole.select("doc_id", "shingles"), "doc_id").groupBy("token", "blocks").applyInArrow(_links_within(like), "a long, b long")
+    found = staged(members.mapInArrow(_candidates(like), "a long, b long, leader long"), "candidates")
+
+    pairs = staged(found.filter("b is not null").select("a", "b").distinct(), "candidate-pairs")
+    dense = staged(found.filter("b is null").select("leader", F.col("a").alias("doc_id")).distinct(), "dense-groups")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(dense.select("doc_id"))
+    # written first: few ids then travel to the texts, not the texts to the ids
+    needed = staged(needed.distinct(), "compared-documents")
+    compared = docs.join(needed, "doc_id").mapInArrow(_whole_sets(like), "doc_id long, shingles array<long>")
+    whole = staged(compared.dropDuplicates(["doc_id"]), "compared-sets")
+
+    a, b = (whole.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
+    prefix = lambda side: F.size(f"set_{side}") - F.ceil(F.size(f"set_{side}") * percent / 100).cast("int") + 1
+    # two more orders of the tokens: by fingerprint, upwards and downwards
+    upwards = F.arrays_overlap(*[F.slice(f"set_{side}", F.lit(1), prefix(side)) for side in "ab"])
+    downwards = F.arrays_overlap(*[F.slice(f"set_{side}", -prefix(side), prefix(side)) for side in "ab"])
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    union = F.size("set_a") + F.size("set_b") - common
+    alike = F.when(upwards & downwards, common * 100 >= union * percent)
+    links = pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b")
+    within = _deal(dense, "leader").join(whole, "doc_id").groupBy("leader", "blocks").applyInArrow(_links_within(like), "a long, b long")
     components = connected_components(links.unionByName(within))
 
     joined = equal.join(components, equal["node"] == components["node"], "left")
