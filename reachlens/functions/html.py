@@ -7,26 +7,20 @@ token among several (``gsc_a_h`` does not match ``gsc_a_hc``).
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references decoded in text, ampersand last so that '&amp;lt;'
-# becomes the text '&lt;' and not '<'.
-ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&#x27;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
+# A character reference at the start of a text: its name or number, and what follows.
+REFERENCE = r"(?s)^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);(.*)$"
+NAMED = {**name2codepoint, "apos": 0x27}
 
 
 def class_attr(cls: str) -> str:
-    """Pattern of a double-quoted class attribute whose token list contains ``cls``."""
-    return r'\bclass\s*=\s*"(?:[^"]*\s)?' + cls + r'(?:\s[^"]*)?"'
+    """Pattern of a quoted class attribute whose token list contains ``cls``."""
+    quoted = [rf"{q}(?:[^{q}]*\s)?{cls}(?:\s[^{q}]*)?{q}" for q in ('"', "'")]
+    return rf"\bclass\s*=\s*(?:{quoted[0]}|{quoted[1]})"
 
 
 def element_pattern(tag: str, cls: str | None = None, elem_id: str | None = None) -> str:
@@ -35,7 +29,7 @@ def element_pattern(tag: str, cls: str | None = None, elem_id: str | None = None
     if cls is not None:
         attr = class_attr(cls)
     elif elem_id is not None:
-        attr = r'\bid\s*=\s*"' + elem_id + '"'
+        attr = rf'''\bid\s*=\s*(?:"{elem_id}"|'{elem_id}')'''
     if attr:
         opening = rf"<{tag}\b[^>]*{attr}[^>]*>"
     else:
@@ -56,6 +50,19 @@ def first_inner_html(html: Column, pattern: str) -> Column:
 def html_text(fragment: Column) -> Column:
     """Inner text: tags removed first, then character references decoded."""
     text = F.regexp_replace(fragment, r"<[^>]*>", "")
-    for ref, char in ENTITIES:
-        text = F.replace(text, F.lit(ref), F.lit(char))
-    return text
+    parts = F.transform(F.split(text, "(?=&)", -1), _decode_first)
+    return F.when(text.contains("&"), F.concat_ws("", parts)).otherwise(text)
+
+
+def _decode_first(part: Column) -> Column:
+    """Decode the character reference that a text starts with, if it is a known one."""
+    name = F.regexp_extract(part, REFERENCE, 1)
+    number = (
+        F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10))
+        .when(name.startswith("#"), F.substring(name, 2, 7))
+        .try_cast("int")
+    )
+    number = F.when(number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF), number)
+    known = F.create_map(*[F.lit(x) for name, code in NAMED.items() for x in (name, chr(code))])
+    char = F.coalesce(F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"), F.try_element_at(known, name))
+    return F.when(char.isNotNull(), F.concat(char, F.regexp_extract(part, REFERENCE, 2))).otherwise(part)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reachlens.functions.text import WHITE_SPACE_CLASS
-
 
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is one well-formed JSON object.
 
-    ``json_object_keys`` parses the whole outer object (so truncated bodies fail) but
-    stops at its closing brace; the text must also end there, which rejects trailing
-    content after the object.
-    """
-    trailing_ok = F.regexp_replace(body, f"{WHITE_SPACE_CLASS}+$", "").endswith("}")
-    return F.coalesce(F.json_object_keys(body).isNotNull() & trailing_ok, F.lit(False))
+    The parser stops at the end of the first value, so the text is read as the content of a
+    list, which must turn out to have this one element; it must also end with the object's
+    brace.  Single quotes and raw line breaks in strings are errors."""
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    one = (F.size(items) == 1) & F.get(items, 0).isNotNull()
+    return F.coalesce(one & F.rtrim(F.translate(body, "\t\r\n", "   ")).endswith("}"), F.lit(False))

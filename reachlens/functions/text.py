@@ -13,13 +13,19 @@ WHITE_SPACE_CLASS = (
 )
 
 # Whole-number text: optional sign, ASCII digits only ("1,234", "12.0" and "1e3" are not).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Decimal-number text: optional sign, digits, optional fraction ("TBD", "1e3" are not).
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# Date and time of ISO-8601 text; a time alone would be read as a time of today.
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+
+# Milliseconds since 1970 of the years 1 to 9999, the timestamps that can be written.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 # Naive date-time text of year-month-day hour:minute:second with one- or two-digit fields.
-YMD_HMS_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+YMD_HMS_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def strip_ws(col: Column) -> Column:
@@ -37,6 +43,16 @@ def int_text(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT), col.try_cast("bigint"))
 
 
+def is_year_text(col: Column) -> Column:
+    """True for integer text of up to four digits' value: a longer number is no year."""
+    return F.coalesce(F.abs(int_text(col)) <= 9999, F.lit(False))
+
+
+def millis_timestamp(col: Column) -> Column:
+    """The timestamp of milliseconds since 1970, null outside the years 1 to 9999."""
+    return F.when(col.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(col))
+
+
 def is_int_text(col: Column) -> Column:
     return F.coalesce(col.rlike(INTEGER_TEXT), F.lit(False))
 
@@ -57,7 +73,7 @@ def ymd_hms_timestamp(col: Column) -> Column:
 
 def iso_timestamp(col: Column) -> Column:
     """Read ISO-8601 text such as '2024-05-22T17:09:25Z'; null when unreadable."""
-    return col.try_cast("timestamp")
+    return F.when(col.rlike(ISO_DATE_TIME), col.try_cast("timestamp"))
 
 
 def leading_year(col: Column) -> Column:

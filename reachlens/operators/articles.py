@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachlens.functions.text import int_text, ymd_hms_timestamp
+from reachlens.functions.text import int_text, millis_timestamp, ymd_hms_timestamp
 from reachlens.operators.paging import kept_pages
 from reachlens.sources.landing import requests, usable
 
@@ -75,7 +75,7 @@ def article_details(responses: DataFrame) -> DataFrame:
         F.coalesce("j.title", F.lit(UNTITLED)).alias("title"),
         F.coalesce("j.url", F.lit("")).alias("url"),
         ymd_hms_timestamp(F.col("j.published_at")).alias("published_at"),
-        F.timestamp_millis(int_text(F.col("j.first_published_at"))).alias("first_published_at"),
+        millis_timestamp(int_text(F.col("j.first_published_at"))).alias("first_published_at"),
         _count("j.claps").alias("claps"),
         _count("j.voters").alias("voters"),
         F.coalesce(F.col("j.reading_time").try_cast("double"), F.lit(0.0)).alias("reading_time"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.functions.html import element_pattern, first_inner_html, html_text, inner_html_all
-from reachlens.functions.text import INTEGER_TEXT, int_text, strip_ws
+from reachlens.functions.text import INTEGER_TEXT, int_text, is_year_text, strip_ws
 
 # Publications from this year on are kept.
 DEFAULT_MIN_YEAR = 2020
@@ -78,7 +78,7 @@ def entry_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.when(line.isNull(), F.lit("no_author_line"))
         .when(F.size(parts) > 2, F.lit("bad_separator"))
         .when(~cit_blank & ~cit.rlike(INTEGER_TEXT), F.lit("bad_citations"))
-        .when(~year_blank & ~yr.rlike(INTEGER_TEXT), F.lit("bad_year"))
+        .when(~year_blank & ~is_year_text(yr), F.lit("bad_year"))
     )
     return raw.select(
         *keys,
@@ -87,7 +87,7 @@ def entry_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.when(two, F.get(parts, 0)).otherwise(line).alias("authors"),
         F.when(two, F.get(parts, 1)).otherwise(F.lit("")).alias("venue"),
         F.when(cit_blank, F.lit(0).cast("bigint")).otherwise(int_text(cit)).alias("citations"),
-        F.when(year_blank, F.lit(None).cast("int")).otherwise(int_text(yr).cast("int")).alias("year"),
+        F.when(year_blank, F.lit(None).cast("int")).otherwise(F.when(is_year_text(yr), int_text(yr)).cast("int")).alias("year"),
         reason.alias("reason"),
     )
 

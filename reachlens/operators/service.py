@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.text import INTEGER_TEXT, int_text
+from reachlens.functions.text import int_text, is_year_text
 from reachlens.operators.ranking import global_rank
 from reachlens.sources.landing import usable
 
@@ -67,7 +67,7 @@ def bib_normalize(first: DataFrame) -> DataFrame:
     authors = F.when(
         F.col("author").isNull() | (F.col("author") == ""), F.array().cast("array<string>")
     ).otherwise(F.split(F.col("author"), AUTHOR_SEPARATOR, -1))
-    return first.filter(~F.col("bib_missing") & (year.isNull() | year.rlike(INTEGER_TEXT))).select(
+    return first.filter(~F.col("bib_missing") & (year.isNull() | is_year_text(year))).select(
         "scholar_id",
         "pos",
         F.coalesce("title", F.lit("")).alias("title"),
@@ -109,7 +109,7 @@ def publication_overview(roster: DataFrame, responses: DataFrame, n: int = FIRST
         F.col("i10index").alias("i10_index"),
         F.coalesce("publications", empty).alias("publications"),
     )
-    ranked = global_rank(joined, [F.col("total_citations").desc(), F.col("row_no").asc()])
+    ranked = global_rank(joined, "row_no", ["total_citations"], [F.col("total_citations").desc(), F.col("row_no").asc()])
     return ranked.select(
         "rank", "row_no", "scholar_id", "name", "role", "total_citations", "h_index", "i10_index", "publications"
     )

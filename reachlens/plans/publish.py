@@ -26,7 +26,7 @@ def publish_decoded_responses(spark: SparkSession, base_dir: str, out_dir: str)
     """Decoded responses and the quarantine of failed requests."""
     return {
         "decoded_responses": replace_table(landing.response_decode(spark, base_dir), _out(out_dir, "decoded_responses")),
-        "response_rejects": replace_table(landing.response_rejects(spark, base_dir), _out(out_dir, "response_rejects")),
+        "response_rejects": replace_table(landing.response_rejects(spark, base_dir), _out(out_dir, "response_rejects"), keep_old=False),
     }
 
 
@@ -34,7 +34,7 @@ def publish_video_report(spark: SparkSession, base_dir: str, out_dir: str) -> di
     report, rejected = youtube.video_report_with_rejects(spark, base_dir)
     return {
         "video_report": replace_table(report, _out(out_dir, "video_report")),
-        "video_report_rejects": replace_table(rejected, _out(out_dir, "video_report_rejects")),
+        "video_report_rejects": replace_table(rejected, _out(out_dir, "video_report_rejects"), keep_old=False),
     }
 
 
@@ -45,7 +45,7 @@ def publish_article_report(spark: SparkSession, base_dir: str, out_dir: str) ->
         "article_report": replace_table_or_csv(
             report, _out(out_dir, "article_report"), _out(out_dir, "article_report_csv")
         ),
-        "article_report_rejects": replace_table(rejected, _out(out_dir, "article_report_rejects")),
+        "article_report_rejects": replace_table(rejected, _out(out_dir, "article_report_rejects"), keep_old=False),
     }
 
 
@@ -55,7 +55,7 @@ def publish_company_followers_report(spark: SparkSession, base_dir: str, out_dir
     )
     return {
         "company_followers_report": replace_table(report, _out(out_dir, "company_followers_report")),
-        "company_followers_skipped": replace_table(rejected, _out(out_dir, "company_followers_skipped")),
+        "company_followers_skipped": replace_table(rejected, _out(out_dir, "company_followers_skipped"), keep_old=False),
     }
 
 
@@ -63,7 +63,7 @@ def publish_event_report(spark: SparkSession, base_dir: str, out_dir: str) -> di
     report, rejected = events.event_report_with_rejects(spark, base_dir)
     return {
         "event_report": replace_table(report, _out(out_dir, "event_report")),
-        "event_report_rejects": replace_table(rejected, _out(out_dir, "event_report_rejects")),
+        "event_report_rejects": replace_table(rejected, _out(out_dir, "event_report_rejects"), keep_old=False),
     }
 
 
@@ -72,7 +72,7 @@ def publish_event_records(spark: SparkSession, base_dir: str, out_dir: str) -> d
     split = events.event_records_validate(spark, base_dir)
     return {
         "events": replace_table(split.filter("accepted").drop("accepted", "reason"), _out(out_dir, "events")),
-        "events_quarantine": replace_table(split.filter(~F.col("accepted")), _out(out_dir, "events_quarantine")),
+        "events_quarantine": replace_table(split.filter(~F.col("accepted")), _out(out_dir, "events_quarantine"), keep_old=False),
     }
 
 
@@ -81,7 +81,7 @@ def publish_social_metrics(spark: SparkSession, base_dir: str, out_dir: str) ->
     return {
         "social_metrics": replace_table(split.filter("accepted").drop("accepted", "reason"), _out(out_dir, "social_metrics")),
         "social_metrics_quarantine": replace_table(
-            split.filter(~F.col("accepted")), _out(out_dir, "social_metrics_quarantine")
+            split.filter(~F.col("accepted")), _out(out_dir, "social_metrics_quarantine"), keep_old=False
         ),
     }
 
@@ -90,7 +90,7 @@ def publish_budget_report(spark: SparkSession, base_dir: str, out_dir: str) -> d
     report, rejected = budget.budget_report_with_rejects(spark, base_dir)
     return {
         "processed_budget": replace_table(report, _out(out_dir, "processed_budget")),
-        "budget_rejects": replace_table(rejected, _out(out_dir, "budget_rejects")),
+        "budget_rejects": replace_table(rejected, _out(out_dir, "budget_rejects"), keep_old=False),
     }
 
 
@@ -115,8 +115,8 @@ def publish_lookup_rejects(spark: SparkSession, base_dir: str, out_dir: str) ->
         "handle", F.lit("unresolved").alias("reason")
     )
     return {
-        "first_match_rejects": replace_table(lookups.first_match_rejects(medium), _out(out_dir, "first_match_rejects")),
-        "entity_resolve_rejects": replace_table(unresolved, _out(out_dir, "entity_resolve_rejects")),
+        "first_match_rejects": replace_table(lookups.first_match_rejects(medium), _out(out_dir, "first_match_rejects"), keep_old=False),
+        "entity_resolve_rejects": replace_table(unresolved, _out(out_dir, "entity_resolve_rejects"), keep_old=False),
     }
 
 

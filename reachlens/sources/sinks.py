@@ -21,15 +21,23 @@ from pyspark.sql import functions as F
 BUCKET = "bucket"
 
 
-def replace_table(df: DataFrame, path: str) -> bool:
-    """Overwrite the table at ``path`` with ``df``; an empty result keeps the old rows.
+def replace_table(df: DataFrame, path: str, keep_old: bool = True) -> bool:
+    """Overwrite the table at ``path`` with ``df``; an empty result keeps the old rows
+    unless ``keep_old`` is off.
 
-    Returns True when the table was written.
+    The result is computed once, into a folder of its own, so a job that fails leaves the
+    old table as it was.  Returns True when the table was written.
     """
-    if df.isEmpty():
-        return False
-    df.write.mode("overwrite").parquet(path)
-    return True
+    new_path = f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(new_path)
+        new = df.sparkSession.read.schema(df.schema).parquet(new_path)
+        if keep_old and new.isEmpty():
+            return False
+        new.write.mode("overwrite").parquet(path)
+        return True
+    finally:
+        remove_folder(df.sparkSession, new_path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -40,6 +48,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -50,11 +59,8 @@ def replace_table_or_csv(df: DataFrame, path: str, csv_path: str) -> str:
     """Replace the stored table; when that write fails, write the same rows as CSV.
 
     Returns 'table', 'csv' or 'kept' (empty result, old rows kept)."""
-    if df.isEmpty():
-        return "kept"
     try:
-        df.write.mode("overwrite").parquet(path)
-        return "table"
+        return "table" if replace_table(df, path) else "kept"
     except Exception:  # the fallback exists for any failure of the main sink
         write_csv(df, csv_path)
         return "csv"
@@ -69,11 +75,15 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The stored table at ``path``, or an empty frame of ``schema`` before the first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def rewrite_buckets(df: DataFrame, path: str, stage_prefix: str, sort_by: list[str] | None = None) -> None:
+def rewrite_buckets(
+    df: DataFrame, path: str, stage_prefix: str, sort_by: list[str] | None = None, emptied: list[int] = ()
+) -> None:
     """Replace the bucket partitions present in ``df`` at ``path``; other buckets stay.
 
     ``df`` may read from ``path`` itself: it is first written to a new folder named
@@ -81,8 +91,14 @@ def rewrite_buckets(df: DataFrame, path: str, stage_prefix: str, sort_by: list[s
     that copy, and the copy is removed afterwards.  With ``sort_by`` the rows of each
     bucket are written in that order, so Parquet row-group statistics let later reads
     that filter on those columns skip most of a bucket.
+
+    Overwriting leaves a bucket alone that has no new rows.  Buckets that may have lost all
+    their rows are named in ``emptied``: each gets one row of nulls, which readers skip.
     """
     spark = df.sparkSession
+    if emptied:
+        blank = spark.createDataFrame([(b,) for b in emptied], f"{BUCKET} int")
+        df = df.unionByName(blank, allowMissingColumns=True)
     stage_path = f"{stage_prefix}-{uuid.uuid4().hex}"
     try:
         df.write.parquet(stage_path)

@@ -59,10 +59,10 @@ class DecodeStore:
         return read_if_exists(spark, self.state, STATE_SCHEMA)
 
     def read_decoded(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.decoded, DECODED_SCHEMA).drop(BUCKET)
+        return read_if_exists(spark, self.decoded, DECODED_SCHEMA).filter("source is not null").drop(BUCKET)
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.rejects, REJECTS_SCHEMA).drop(BUCKET)
+        return read_if_exists(spark, self.rejects, REJECTS_SCHEMA).filter("source is not null").drop(BUCKET)
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of landed rows into the stored state; returns the new state
@@ -83,8 +83,8 @@ class DecodeStore:
         rejects = checked.filter(~F.col("usable")).select(
             *landing.REQUEST_KEY, "snapshot_ts", "status", landing.reject_reason(F.col("status")).alias("reason"), BUCKET
         )
-        rewrite_buckets(decoded, self.decoded, self.stage("decoded", batch_id))
-        rewrite_buckets(rejects, self.rejects, self.stage("rejects", batch_id))
+        rewrite_buckets(decoded, self.decoded, self.stage("decoded", batch_id), emptied=touched)
+        rewrite_buckets(rejects, self.rejects, self.stage("rejects", batch_id), emptied=touched)
         return current
 
 

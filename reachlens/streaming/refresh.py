@@ -208,8 +208,9 @@ def _rebuild(report: Report, run_rows: DataFrame, channel_roster: DataFrame, com
 
 
 def _publish(store: RefreshStore, report: Report, fresh: DataFrame, touched: DataFrame, batch_id: int) -> None:
-    """Replace the touched (entity, run) pairs in the history, then republish the
-    newest run with rows for the touched entities' buckets."""
+    """Replace the rebuilt (entity, run) pairs in the history, then republish the newest
+    run with rows for the touched entities' buckets.  A pair whose rebuild is empty keeps
+    its old rows."""
     spark = fresh.sparkSession
     key = report.entity
     hist_schema = f"{report.schema}, snapshot_ts timestamp, {BUCKET} int"
@@ -218,7 +219,7 @@ def _publish(store: RefreshStore, report: Report, fresh: DataFrame, touched: Dat
     if not buckets:
         return
     history = read_if_exists(spark, store.history(report), hist_schema).filter(F.col(BUCKET).isin(buckets))
-    kept = history.join(touched.select(key, "snapshot_ts"), [key, "snapshot_ts"], "left_anti")
+    kept = history.join(fresh.select(key, "snapshot_ts").distinct(), [key, "snapshot_ts"], "left_anti")
     new_history = kept.unionByName(fresh.withColumn(BUCKET, store.entity_bucket(key)))
     rewrite_buckets(new_history, store.history(report), store.stage(f"history_{report.name}", batch_id))
     current = read_if_exists(spark, store.history(report), hist_schema).filter(F.col(BUCKET).isin(buckets))
@@ -258,7 +259,9 @@ def refresh_batch(
             fresh = fresh_parts[0]
             for part in fresh_parts[1:]:
                 fresh = fresh.unionByName(part)
+            fresh = fresh.persist()
             _publish(store, report, fresh, pairs, batch_id)
+            fresh.unpersist()
     finally:
         landed.unpersist()
 

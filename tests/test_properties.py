@@ -16,7 +16,7 @@ def test_global_rank_equals_row_number(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") % 97).alias("score"), F.col("id").alias("row_no")
     )
-    ranked = global_rank(df, [F.col("score").desc(), F.col("row_no").asc()])
+    ranked = global_rank(df, "row_no", ["score"], [F.col("score").desc(), F.col("row_no").asc()])
     brute = df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("row_no"))))
     assert ranked.select("row_no", "rank").exceptAll(brute.select("row_no", "rank")).count() == 0
     assert ranked.count() == 5000
