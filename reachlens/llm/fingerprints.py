@@ -118,12 +118,8 @@ class RollingHash:
         self._grow(size)
         return self._powers[:size]
 
-    def grams(self, sums: np.ndarray, size: int) -> np.ndarray:
-        """Fingerprints of every span of ``size`` units, in order."""
-        return mix(self.plain_grams(sums, size))
-
     def plain_grams(self, sums: np.ndarray, size: int) -> np.ndarray:
-        """As ``grams``, for uses that compare fingerprints but not their low bits."""
+        """Fingerprints of every span of ``size`` units, in order, without spread low bits."""
         count = max(0, len(sums) - size)
         return (sums[size:] - sums[:count]) * self._inverses[:count]
 
@@ -166,7 +162,7 @@ class Windows:
         inside = text[window - 1 :] == text[: max(0, len(text) - window + 1)]
         self.at = np.flatnonzero(inside)
         self.text = text[self.at]
-        grams = SPANS.grams(self.sums, gram)
+        grams = SPANS.plain_grams(self.sums, gram)
         low = (np.uint64(1) << _POSITION_BITS) - np.uint64(1)
         keyed = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
         self.place = (sliding_minimum(keyed, window - gram + 1)[self.at] & low).astype(np.int64)

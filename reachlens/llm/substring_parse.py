@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per document: its words, how many stand in a passage that an earlier document holds,
     and the SHA-256 of the kept words joined by one space."""
-    result = remove_repeated_passages(documents(spark, input_dir))
+    result = remove_repeated_passages(documents(spark, input_dir).select("doc_id", "text"))
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     kept = F.trim(words)
     return result.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

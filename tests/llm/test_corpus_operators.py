@@ -77,6 +77,18 @@ def test_repeated_bytes_are_cut(docs, texts):
     assert {k: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for k, r in got.items()} == want
 
 
+def test_passage_in_many_surroundings_is_cut(spark):
+    # texts made up for the test
+    passage = " ".join(f"common{i}" for i in range(52))
+    texts = {i: f"{'own%d ' % i * 3}{passage} {'tail%d ' % i * 30}" for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(2)
+    cut = by_id(substring_parse.remove_repeated_passages(docs))
+    assert {k: (r["n_removed"], " ".join(brute.words(r["text"]))) for k, r in cut.items()} == brute.earlier_passages(texts, 50)
+    assert [r["n_removed"] for r in cut.values()].count(52) == 59
+    cut = by_id(run_index.remove_repeated_bytes(docs))
+    assert {k: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for k, r in cut.items()} == brute.earlier_bytes(texts, 100)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_similar_documents_match_all_pairs(docs, texts, size, percent):
     got = by_id(ngram_join.similar_documents(docs, size, percent))
