@@ -1,15 +1,17 @@
-"""SentencePiece encoding and decoding by a batched Viterbi search.
+"""SentencePiece encoding and decoding by the merges of a BPE model.
 
-Every distinct word is segmented once.  Words of equal length advance together: all their
-substrings that end at one position are looked up in the sorted fingerprints of the
-pieces, and the best of them leaves a pointer back.
+A word starts as its letters; the adjacent pair that forms the best-ranked piece is joined,
+the leftmost of equals first, until no pair forms a piece.  Every distinct word is encoded
+once, and words of equal length advance together, one join each per step.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,43 +20,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm.common import documents, extended
-from reachlens.llm.fingerprints import WORDS, RollingHash, stretches, text_buffer
-from reachlens.llm.ragged import WordIds, spread
+from reachlens.llm.fingerprints import stretches, text_buffer, word_hashes
+from reachlens.llm.ragged import WordIds
 
-_LETTERS = RollingHash(303)
 _SPACE = ord(" ")
 _SLICE = 4 << 20
-# score of a character without a piece, below the lowest piece
-_UNKNOWN = 10.0
-# first bits of a fingerprint, by which most substrings are seen not to be pieces
+# longer words are joined one by one, in time that hardly grows faster than their length
+_LONG = 64
+# rank of a pair that forms no piece
+_APART = np.iinfo(np.int32).max
+# first bits of a mixed pair, by which most pairs are seen not to form a piece
 _FILTER_BITS = 20
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A piece vocabulary: text of each id (as bytes), and the pieces that may be matched
-    with their scores, ordered by fingerprint."""
+    """A piece vocabulary: text of each id (as bytes), and which symbols join to which piece.
+
+    Symbols are the ids of pieces, and numbers past them for letters without a piece of their
+    own; the last one, ``other``, stands for all letters that no piece holds."""
 
     texts: list[bytes]
-    keys: np.ndarray
+    letters: np.ndarray
+    symbols: np.ndarray
+    other: int
+    pairs: np.ndarray
+    joined: np.ndarray
+    ranks: np.ndarray
     maybe: np.ndarray
-    ids: np.ndarray
-    scores: np.ndarray
-    longest: int
     first_byte: int
     cut: np.ndarray
 
+    def spell(self, text: str) -> np.ndarray:
+        """The symbol of each letter."""
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        at = np.minimum(np.searchsorted(self.letters, letters), len(self.letters) - 1)
+        return np.where(self.letters[at] == letters, self.symbols[at], self.other)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and id of the piece that each pair of symbols forms."""
+        keys = left * (self.other + 1) + right
+        ranks, joined = np.full(keys.shape, _APART, np.int32), np.zeros(keys.shape, np.int32)
+        likely = np.nonzero(self.maybe[_filter_cells(keys)])
+        keys = keys[likely]
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        found = self.pairs[at] == keys
+        likely, at = tuple(x[found] for x in likely), at[found]
+        ranks[likely], joined[likely] = self.ranks[at], self.joined[at]
+        return ranks, joined
+
+    @cached_property
+    def joins(self) -> dict[int, tuple[int, int]]:
+        """Rank and id of the formed piece by pair."""
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.joined.tolist(), strict=True), strict=True))
+
 
-def _fingerprint(text: str) -> np.uint64:
-    letters = np.array([ord(c) for c in text], np.uint64)
-    return _LETTERS.spans(_LETTERS.sums(letters), np.array([0]), np.array([len(letters)]))[0]
+def _filter_cells(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.uint64) * _MIX) >> np.uint64(64 - _FILTER_BITS)
 
 
 def load_pieces(path: str) -> Pieces:
-    """Read a SentencePiece model file with byte pieces."""
+    """Read the file of a SentencePiece BPE model with byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.get_piece_size()
-    texts, known = [], []
+    texts, known = [], {}
     for i in range(size):
         piece = model.id_to_piece(i).replace("▁", " ")
         if model.is_byte(i):
@@ -63,86 +93,112 @@ def load_pieces(path: str) -> Pieces:
             texts.append(b"")
         else:
             texts.append(piece.encode())
-            known.append((_fingerprint(piece), i, model.get_score(i), piece))
-    known.sort(key=lambda x: x[0])
-    # ASCII characters that no piece holds can't lie inside a match, so words end there
+            known[piece] = i
+    letters = sorted({c for piece in known for c in piece})
+    symbols = known | {c: size + i for i, c in enumerate(c for c in letters if c not in known)}
+    other = size + len(symbols) - len(known)
+    # pieces of equal score have equal rank
+    scores = np.array([model.get_score(i) for i in known.values()])
+    rank = dict(zip(known, np.unique(-scores, return_inverse=True)[1].tolist(), strict=True))
+    joins = sorted(
+        (symbols[piece[:cut]] * (other + 1) + symbols[piece[cut:]], i, rank[piece])
+        for piece, i in known.items()
+        for cut in range(1, len(piece))
+        if piece[:cut] in symbols and piece[cut:] in symbols
+    )
+    pairs, joined, ranks = np.array(joins, np.int64).reshape(-1, 3).T.copy()
+    maybe = np.zeros(1 << _FILTER_BITS, bool)
+    maybe[_filter_cells(pairs)] = True
+    # ASCII characters that no piece holds can't lie inside a piece, so words end there
     cut = np.zeros(256, bool)
     cut[:128] = True
-    cut[sorted({ord(c) for *_, piece in known for c in piece if c < "\x80"})] = False
-    first_byte = next(i for i in range(size) if model.is_byte(i))
-    keys = np.array([x[0] for x in known], np.uint64)
-    maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
+    cut[[ord(c) for c in letters if c < "\x80"]] = False
     return Pieces(
         texts,
-        keys,
+        np.array([ord(c) for c in letters], np.uint32),
+        np.array([symbols[c] for c in letters], np.int64),
+        other,
+        pairs,
+        joined,
+        ranks,
         maybe,
-        np.array([x[1] for x in known], np.int64),
-        np.array([x[2] for x in known], float),
-        max(len(x[3]) for x in known),
-        first_byte,
+        next(i for i in range(size) if model.is_byte(i)),
         cut,
     )
 
 
-def segment_equal(pieces: Pieces, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best segmentation of words of one length (a row of code points each).
+def join_equal(pieces: Pieces, letters: np.ndarray) -> np.ndarray:
+    """Join the symbols of words of one length (a row each).
 
-    Returns, for each end position, the length and the id of the last piece of the best
-    segmentation up to there; the id is -1 for a character that no piece matches.  Of equal
-    scores the longer last piece wins."""
+    Returns the symbol that starts at each letter, -1 where none does."""
     count, length = letters.shape
-    sums = np.zeros((count, length + 1), np.uint64)
-    np.cumsum(letters.astype(np.uint64) * _LETTERS.powers(length), axis=1, out=sums[:, 1:])
-    unknown = pieces.scores.min() - _UNKNOWN
-    best = np.zeros((count, length + 1))
-    back = np.zeros((count, length + 1), np.int64)
-    last = np.full((count, length + 1), -1, np.int64)
+    # a symbol that joins with nothing stands at both ends
+    symbols = np.full((count, length + 2), pieces.other)
+    symbols[:, 1:-1] = letters
+    before, after = (np.tile(np.arange(length + 2) + step, (count, 1)) for step in (-1, 1))
+    ranks, joined = np.full(symbols.shape, _APART, np.int32), np.zeros(symbols.shape, np.int32)
+    ranks[:, :-1], joined[:, :-1] = pieces.join(symbols[:, :-1], symbols[:, 1:])
     rows = np.arange(count)
-    for end in range(1, length + 1):
-        sizes = np.arange(min(pieces.longest, end), 0, -1)
-        starts = end - sizes
-        keys = _LETTERS.spans_at(sums[:, end : end + 1] - sums[:, starts], starts)
-        row, column = np.nonzero(pieces.maybe[keys >> np.uint64(64 - _FILTER_BITS)])
-        keys = keys[row, column]
-        at = np.minimum(np.searchsorted(pieces.keys, keys), len(pieces.keys) - 1)
-        found = pieces.keys[at] == keys
-        row, column, at = row[found], column[found], at[found]
-        scores = np.full((count, len(sizes)), -np.inf)
-        scores[:, -1] = unknown
-        scores[row, column] = pieces.scores[at]
-        piece = np.full((count, len(sizes)), -1)
-        piece[row, column] = pieces.ids[at]
-        scores += best[:, starts]
-        choice = np.argmax(scores, axis=1)
-        best[:, end] = scores[rows, choice]
-        back[:, end] = sizes[choice]
-        last[:, end] = piece[rows, choice]
-    return back, last
+    while len(rows):
+        at = np.argmin(ranks[rows], axis=1)
+        more = ranks[rows, at] < _APART
+        rows, at = rows[more], at[more]
+        gone = after[rows, at]
+        right, left = after[rows, gone], before[rows, at]
+        symbols[rows, at], symbols[rows, gone], ranks[rows, gone] = joined[rows, at], -1, _APART
+        after[rows, at], before[rows, right] = right, at
+        for a, b in ((left, at), (at, right)):
+            ranks[rows, a], joined[rows, a] = pieces.join(symbols[rows, a], symbols[rows, b])
+    return symbols[:, 1:-1]
+
+
+def join_long(pieces: Pieces, letters: np.ndarray) -> np.ndarray:
+    """The same for one word of any length, with its pairs in a heap."""
+    symbols, length = letters.tolist(), len(letters)
+    before, after = list(range(-1, length - 1)), list(range(1, length + 1))
+    heap: list[tuple[int, int, int, int, int]] = []
+
+    def offer(at: int, then: int) -> None:
+        if at >= 0 and then < length:
+            left, right = symbols[at], symbols[then]
+            if found := pieces.joins.get(left * (pieces.other + 1) + right):
+                heapq.heappush(heap, (found[0], at, left, right, found[1]))
+
+    for at in range(length - 1):
+        offer(at, at + 1)
+    while heap:
+        _, at, left, right, piece = heapq.heappop(heap)
+        gone = after[at]
+        # either side may have been joined otherwise since
+        if symbols[at] != left or gone == length or symbols[gone] != right:
+            continue
+        symbols[at], symbols[gone], after[at] = piece, -1, after[gone]
+        if after[at] < length:
+            before[after[at]] = at
+        offer(before[at], at)
+        offer(at, after[at])
+    return np.array(symbols)
 
 
 def encode_words(pieces: Pieces, words: list[bytes]) -> list[list[int]]:
-    """Piece ids of each word, in bytes where no piece matches a character."""
+    """Piece ids of each word, in bytes where a letter has no piece."""
     texts = [word.decode() for word in words]
     result: list[list[int]] = [[]] * len(texts)
     by_length: dict[int, list[int]] = {}
     for i, text in enumerate(texts):
         by_length.setdefault(len(text), []).append(i)
     for length, members in by_length.items():
-        step = max(1, 400_000 // max(1, length))
+        step = max(1, 400_000 // max(1, length)) if length <= _LONG else 1
         for at in range(0, len(members) if length else 0, step):
             chosen = members[at : at + step]
-            letters = np.frombuffer("".join([texts[i] for i in chosen]).encode("utf-32-le"), np.uint32)
-            back, last = segment_equal(pieces, letters.reshape(-1, length))
-            for i, sizes, ids in zip(chosen, back.tolist(), last.tolist(), strict=True):
-                end, found = length, []
-                while end:
-                    if ids[end] >= 0:
-                        found.append(ids[end])
-                    else:
-                        found.extend(pieces.first_byte + b for b in reversed(texts[i][end - 1].encode()))
-                    end -= sizes[end]
-                result[i] = found[::-1]
+            letters = pieces.spell("".join([texts[i] for i in chosen]))
+            found = join_equal(pieces, letters.reshape(-1, length)) if length <= _LONG else join_long(pieces, letters)[None]
+            spelled = (found >= len(pieces.texts)).any(axis=1)
+            for i, row, in_bytes in zip(chosen, found.tolist(), spelled.tolist(), strict=True):
+                if in_bytes:
+                    parts = ([s] if s < len(pieces.texts) else [pieces.first_byte + b for b in c.encode()] for s, c in zip(row, texts[i], strict=True))
+                    row = [s for part in parts for s in part]
+                result[i] = [s for s in row if s >= 0]
     return result
 
 
@@ -163,7 +219,11 @@ class _Encoder:
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        ids, counts = self._words.encode(data, starts, ends, WORDS.spans(WORDS.sums(data), starts, ends))
+        hashes = np.zeros(len(starts), np.uint64)
+        # stretch by stretch, as running sums take many times the room of the text
+        for first, last, low, high in stretches(np.append(starts, len(data)), overlap=None):
+            hashes[first:last] = word_hashes(data[low:high], starts[first:last] - low, ends[first:last] - low)
+        ids, counts = self._words.encode(data, starts, ends, hashes)
         before = np.append(0, np.cumsum(counts))[np.searchsorted(starts, offsets)]
         return ids, np.diff(before)
 
@@ -171,7 +231,9 @@ class _Encoder:
 def encode_pieces(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """Add ``piece_ids``, the ids of every whole text, replacing a column of that name.
 
-    Null and empty texts have no ids.  All other columns stay."""
+    The ids are those of the model's own encoder.  Only the character U+2581, which the model
+    can't tell from a space, is given in bytes, so that decoding returns it.  Null and empty
+    texts have no ids.  All other columns stay."""
     names = [c for c in docs.columns if c.lower() != "piece_ids"]
     docs = docs.select(*names)
 
@@ -194,18 +256,16 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     Missing ids give an empty text.  All other columns stay."""
     names = [c for c in encoded.columns if c.lower() != "decoded"]
     encoded = encoded.select(*names)
-    sizes = np.array([len(text) for text in pieces.texts])
-    begins, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces.texts), np.uint8)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts_of = pa.array(pieces.texts, pa.large_binary())
         for batch in batches:
             lists = batch.column("piece_ids")
             bounds = np.append(0, np.cumsum(np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            ids = lists.flatten()
             for first, last, low, high in stretches(bounds, _SLICE, None):
-                own = ids[low:high]
-                data = letters[spread(begins[own], sizes[own])]
-                ends = np.append(0, np.cumsum(sizes[own]))[bounds[first : last + 1] - low]
+                data, ends = text_buffer(texts_of.take(ids[low:high]))
+                ends = ends[bounds[first : last + 1] - low]
                 keep = np.ones(len(data), bool)
                 filled = ends[:-1][np.diff(ends) > 0]
                 keep[filled] = False

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reachlens.llm import (
@@ -129,17 +130,24 @@ def test_token_file_holds_the_tokenizers_ids(docs, texts):
         start += len(ids)
 
 
-def test_pieces_give_the_text_back_by_the_best_path(docs, texts):
-    pieces = piece_codec.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def test_pieces_are_the_models_and_give_the_text_back(docs, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces, model = piece_codec.load_pieces(path), SentencePieceProcessor(model_file=path)
     got = by_id(piece_codec.decode_pieces(piece_codec.encode_pieces(docs, pieces), pieces))
     assert {k: r["decoded"] for k, r in got.items()} == {k: t or "" for k, t in texts.items()}
-    scores = {pieces.texts[i].decode(): s for i, s in zip(pieces.ids.tolist(), pieces.scores.tolist(), strict=True)}
-    for word in (" hello", " tionthe", " naïveté", "xyzzy"):
-        best = [0.0]
-        for end in range(1, len(word) + 1):
-            best.append(max(best[start] + scores[word[start:end]] for start in range(end) if word[start:end] in scores))
-        ids = piece_codec.encode_words(pieces, [word.encode()])[0]
-        assert sum(scores[pieces.texts[i].decode()] for i in ids) == best[-1]
+    # the model reads U+2581 as a space and can't give it back
+    plain = {k: t or "" for k, t in texts.items() if "▁" not in (t or "")}
+    assert {k: got[k]["piece_ids"] for k in plain} == {k: model.encode(t) for k, t in plain.items()}
+
+
+def test_pieces_of_odd_words_are_the_models():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces, model = piece_codec.load_pieces(path), SentencePieceProcessor(model_file=path)
+    draw = random.Random(5)
+    # words made up for the test, on both sides of the length from which words are joined one by one
+    words = ["the", "tionthe", "naïveté", "xyzzy", "=" * 63, "=" * 64, "日本語の文章" * 30, "thethe" * 500, " " * 40 + "x", " " * 90]
+    words += ["".join(draw.choices("aeinorst  hél=日😀", k=draw.randrange(1, 130))) for _ in range(2000)]
+    assert piece_codec.encode_words(pieces, [f" {word}".encode() for word in words]) == model.encode(words)
 
 
 def test_leaks_survive_edits_and_clean_texts_stay(spark, docs):
