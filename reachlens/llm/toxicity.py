@@ -2,8 +2,8 @@
 
 Every word carries its log-odds of standing in toxic rather than other labelled texts,
 shrunk by a Dirichlet prior; words that don't tell the two apart carry a small negative
-weight.  One linear scan finds every passage where the running sum rises above its
-lowest point so far.  By chance such peaks follow an extreme-value law that depends on the
+weight.  One linear scan finds all maximal-scoring passages, also those that follow a
+higher one.  By chance such peaks follow an extreme-value law that depends on the
 text's length, which puts short and very long texts on one scale.
 """
 
@@ -54,28 +54,39 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def peaks(weights: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All maximal passages with a positive sum: text, score, first and last word.
 
-    ``bounds`` holds each text's first word.  A passage starts after the lowest point of
-    the running sum so far and ends at the highest point before the sum falls back to it."""
-    empty = np.zeros(0, np.int64)
-    if not len(weights):
-        return empty, np.zeros(0), empty, empty
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    total = np.cumsum(weights)
-    before = total - weights
-    # lowering each text by more than any sum can reach restarts the minimum there
-    drop = (2 * np.abs(weights).max() * len(weights) + 1) if len(bounds) > 2 else 0.0
-    lowest = np.minimum.accumulate(before - text * drop) + text * drop
-    height = total - lowest
-    up = height > 1e-9
-    opens = up & (np.r_[True, ~up[:-1]] | np.r_[True, text[1:] != text[:-1]] | (before <= lowest + 1e-9))
-    first = np.flatnonzero(opens)
-    if not len(first):
-        return empty, np.zeros(0), empty, empty
-    score = np.maximum.reduceat(np.where(up, height, 0.0), first)
-    group = np.cumsum(opens) - 1
-    at_top = np.flatnonzero(up & (height >= score[np.maximum(group, 0)] - 1e-9) & (group >= 0))
-    last = at_top[np.unique(group[at_top], return_index=True)[1]]
-    return text[first], score, first - bounds[text[first]], last - bounds[text[first]]
+    ``bounds`` holds each text's first word.  The best passage of a text is maximal, and so
+    are those of what is left on either side of it.  Each word of positive weight opens a
+    candidate, which takes in earlier ones as long as that raises its sum (Ruzzo and Tompa),
+    in time linear in the number of such words."""
+    up = weights > 0
+    marks = np.union1d(np.flatnonzero(up), bounds[:-1][np.diff(bounds) > 0])
+    # sums between marks depend on a text's own words alone, so equal texts have equal scores
+    falls = np.add.reduceat(np.where(up, 0.0, weights), marks) if len(marks) else np.zeros(0)
+    texts = np.searchsorted(bounds, marks, "right") - 1
+    found: list[tuple[int, float, int, int]] = []
+    # sum before and after each candidate, its first and last word, and the nearest candidate
+    # before it that starts from a lower sum
+    candidates: list[tuple[float, float, int, int, int]] = []
+    current, total = -1, 0.0
+    for text, word, rise, fall in zip(texts.tolist(), marks.tolist(), np.where(up, weights, 0.0)[marks].tolist(), falls.tolist(), strict=True):
+        if text != current:
+            found.extend((current, high - low, first, last) for low, high, first, last, _ in candidates)
+            candidates, current, total = [], text, 0.0
+        if rise:
+            low, high, first, lower = total, total + rise, word, len(candidates) - 1
+            while True:
+                while lower >= 0 and candidates[lower][0] >= low:
+                    lower = candidates[lower][4]
+                if lower < 0 or candidates[lower][1] >= high:
+                    break
+                taken = lower
+                low, _, first, _, lower = candidates[taken]
+                del candidates[taken:]
+            candidates.append((low, high, first, word, lower))
+        total += rise + fall
+    found.extend((current, high - low, first, last) for low, high, first, last, _ in candidates)
+    text, score, first, last = (np.array([x[i] for x in found], float if i == 1 else np.int64) for i in range(4))
+    return text, score, first - bounds[text], last - bounds[text]
 
 
 def chance_rate(weights: np.ndarray, shares: np.ndarray) -> float:

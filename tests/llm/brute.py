@@ -80,3 +80,13 @@ def similar_groups(texts: dict[int, str | None], size: int, percent: int) -> dic
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
     return {key: (len(sets[key]), root(key)) for key in keys}
+
+
+def maximal_passages(weights: list[float], start: int = 0) -> list[tuple[int, int, float]]:
+    """First and last word and sum of the best passage, and of those on either side of it."""
+    spans = [(sum(weights[a : b + 1]), a, b) for a in range(len(weights)) for b in range(a, len(weights))]
+    best, a, b = max(spans, default=(0.0, 0, 0))
+    if best <= 0:
+        return []
+    before, after = maximal_passages(weights[:a], start), maximal_passages(weights[b + 1 :], start + b + 1)
+    return [*before, (start + a, start + b, best), *after]

@@ -181,6 +181,21 @@ def test_classifiers_learn_made_up_labels(spark, docs):
     assert quality.drop("toxic").join(wanted, "doc_id").filter((F.col("quality") >= 0.5) == (F.col("label") == 1)).count() >= 290
 
 
+def test_all_maximal_passages_are_found():
+    # the second passage starts before the sum is back at its lowest point and ends below the first peak
+    weights = np.array([-0.5, 5.0, -4.0, 3.0, -0.5])
+    text, score, first, last = toxicity.peaks(weights, np.array([0, 5]))
+    assert (text.tolist(), score.tolist(), first.tolist(), last.tolist()) == ([0, 0], [5.0, 3.0], [1, 3], [1, 3])
+    draw = np.random.default_rng(2)
+    sizes = draw.integers(0, 40, 200)
+    bounds = np.append(0, np.cumsum(sizes))
+    weights = draw.normal(-0.2, 1, bounds[-1])
+    want = [(i, *x) for i in range(200) for x in brute.maximal_passages(weights[bounds[i] : bounds[i + 1]].tolist())]
+    text, score, first, last = toxicity.peaks(weights, bounds)
+    assert list(zip(text.tolist(), first.tolist(), last.tolist(), strict=True)) == [x[:3] for x in want]
+    assert score == pytest.approx([x[3] for x in want])
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
