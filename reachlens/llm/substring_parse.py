@@ -1,9 +1,9 @@
-"""Substring deduplication by relative Lempel-Ziv parsing, on words.
+"""Substring deduplication by matching content-defined phrases, on words.
 
-Every text is parsed against what the smaller ``doc_id`` hold.  The reference is indexed
-in blocks, the phrases of ``repeats``; a text's consecutive blocks that the reference
-holds join into factors, and windows that straddle a factor's boundary are looked up one
-by one.  Factors of at least ``window`` words are duplicate spans.
+Every text is cut into the phrases of ``repeats``, whose bounds depend on the words around
+them only.  Phrases that a smaller ``doc_id`` holds are found by their fingerprints, and
+windows at the edges of shared passages are looked up one by one.  Words in a window that a
+smaller ``doc_id`` holds are duplicates.
 """
 
 from __future__ import annotations
