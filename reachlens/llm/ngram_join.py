@@ -3,8 +3,10 @@
 Two sets of Jaccard similarity t or more share a token among the first
 ``n - ceil(t n) + 1`` of each, whatever order all sets are sorted in.  Candidates come from
 the first order, which puts tokens of frequent passages last.  They must also pass the
-size bound, a bound from token counts by bucket and the prefix filters of further orders
-before whole sets are compared.  Documents with equal sets are one node of the join.
+size bound and a bound from token counts by bucket before whole sets are fetched.  Pairs
+then pass the prefix filters of two further orders before their sets are intersected;
+groups with many candidates are compared without those.  Documents with equal sets are one
+node of the join.
 """
 
 from __future__ import annotations
