@@ -7,14 +7,29 @@ token among several (``gsc_a_h`` does not match ``gsc_a_hc``).
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+import json
+from html import unescape
+from html.entities import html5
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A character reference at the start of a text: its name or number, and what follows.
-REFERENCE = r"(?s)^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);(.*)$"
-NAMED = {**name2codepoint, "apos": 0x27}
+LAST_CODE = 0x10FFFF
+# Character references at the start of a text: by number, by name with its semicolon, and by
+# one of the older names that may stand without one (the longest that fits).
+NUMBER = "^&#([0-9]+|[xX][0-9a-fA-F]+);?"
+NAME = "^&([A-Za-z][A-Za-z0-9]*;)"
+OLD_NAMES = {name: text for name, text in html5.items() if not name.endswith(";")}
+OLD_NAME = f"^&({'|'.join(sorted(OLD_NAMES, reverse=True))})"
+# Texts of the first numbers, some of which stand for other characters or none.
+FIRST_CODES = [unescape(f"&#{code};") for code in range(0xA0)]
+# Names dealt out by checksum, so that a lookup compares a name with few others.
+SLOTS = 2048
+NAMED_SLOTS: list[dict[str, str]] = [{} for _ in range(SLOTS)]
+for _name, _text in html5.items():
+    if _name.endswith(";"):
+        NAMED_SLOTS[crc32(_name.encode()) % SLOTS][_name] = _text
 
 
 def class_attr(cls: str) -> str:
@@ -47,22 +62,50 @@ def first_inner_html(html: Column, pattern: str) -> Column:
     return F.get(inner_html_all(html, pattern), 0)
 
 
-def html_text(fragment: Column) -> Column:
-    """Inner text: tags removed first, then character references decoded."""
-    text = F.regexp_replace(fragment, r"<[^>]*>", "")
+def strip_tags(fragment: Column) -> Column:
+    """The text of a fragment, its character references still written out."""
+    return F.regexp_replace(fragment, r"<[^>]*>", "")
+
+
+def decode_references(text: Column) -> Column:
+    """Decode all character references the way browsers do, also without a semicolon where
+    HTML allows that.  ``text`` is evaluated several times: give it a column of its own."""
     parts = F.transform(F.split(text, "(?=&)", -1), _decode_first)
     return F.when(text.contains("&"), F.concat_ws("", parts)).otherwise(text)
 
 
+def html_text(fragment: Column) -> Column:
+    """Inner text: tags removed first, then character references decoded."""
+    return decode_references(strip_tags(fragment))
+
+
+def _constant(values: list, schema: str) -> Column:
+    """A constant of any size, built from one literal when the query is optimised."""
+    return F.from_json(F.lit(json.dumps(values)), schema)
+
+
 def _decode_first(part: Column) -> Column:
-    """Decode the character reference that a text starts with, if it is a known one."""
-    name = F.regexp_extract(part, REFERENCE, 1)
-    number = (
-        F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10))
-        .when(name.startswith("#"), F.substring(name, 2, 7))
-        .try_cast("int")
+    """Decode the character reference that a text starts with, if it is one."""
+    digits = F.regexp_extract(part, NUMBER, 1)
+    number = F.when(digits.rlike("^[xX]"), F.conv(F.substring(digits, 2, 16), 16, 10)).otherwise(digits)
+    number = F.coalesce(number.try_cast("decimal(20,0)"), F.lit(LAST_CODE + 1)).cast("decimal(20,0)")
+    code = F.least(number, F.lit(LAST_CODE + 1)).cast("int")
+    no_character = code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
+    numbered = (
+        F.when(code < len(FIRST_CODES), F.get(_constant(FIRST_CODES, "array<string>"), code))
+        .when((code > LAST_CODE) | code.between(0xD800, 0xDFFF), "\ufffd")
+        .when(no_character, "")
+        .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    )
+    name = F.regexp_extract(part, NAME, 1)
+    slot = F.get(_constant(NAMED_SLOTS, "array<map<string,string>>"), (F.crc32(name.cast("binary")) % SLOTS).cast("int"))
+    named = F.try_element_at(slot, name)
+    old_name = F.regexp_extract(part, OLD_NAME, 1)
+    old = F.try_element_at(_constant(OLD_NAMES, "map<string,string>"), old_name)
+    rest = lambda taken: F.substring(part, taken + 2, F.length(part))
+    return (
+        F.when(digits != "", F.concat(numbered, F.regexp_replace(part, NUMBER, "")))
+        .when(named.isNotNull(), F.concat(named, rest(F.length(name))))
+        .when(old.isNotNull(), F.concat(old, rest(F.length(old_name))))
+        .otherwise(part)
     )
-    number = F.when(number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF), number)
-    known = F.create_map(*[F.lit(x) for name, code in NAMED.items() for x in (name, chr(code))])
-    char = F.coalesce(F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"), F.try_element_at(known, name))
-    return F.when(char.isNotNull(), F.concat(char, F.regexp_extract(part, REFERENCE, 2))).otherwise(part)

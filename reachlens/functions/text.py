@@ -43,6 +43,11 @@ def int_text(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT), col.try_cast("bigint"))
 
 
+def fits_int(col: Column) -> Column:
+    """True for integer text that an int column can hold."""
+    return F.coalesce(col.rlike(INTEGER_TEXT) & col.try_cast("int").isNotNull(), F.lit(False))
+
+
 def is_year_text(col: Column) -> Column:
     """True for integer text of up to four digits' value: a longer number is no year."""
     return F.coalesce(F.abs(int_text(col)) <= 9999, F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.html import element_pattern, first_inner_html, html_text, inner_html_all
+from reachlens.functions.html import decode_references, element_pattern, first_inner_html, html_text, inner_html_all, strip_tags
 from reachlens.functions.text import INTEGER_TEXT, int_text, is_year_text, strip_ws
 
 # Publications from this year on are kept.
@@ -61,13 +61,17 @@ def entry_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     split_out = F.posexplode_outer(found) if keep_empty else F.posexplode(found)
     keys = [c for c in pages.columns if c != "html"]
     entry = F.col("entry")
-    raw = pages.select(*keys, split_out.alias("pos", "entry")).select(
+    patterns = {"title": TITLE, "line": AUTHOR_LINE, "cit": CITATIONS, "yr": YEAR}
+    texts = pages.select(*keys, split_out.alias("pos", "entry")).select(
+        *keys, "pos", *[strip_tags(first_inner_html(entry, pattern)).alias(name) for name, pattern in patterns.items()]
+    )
+    raw = texts.select(
         *keys,
         "pos",
-        F.coalesce(html_text(first_inner_html(entry, TITLE)), F.lit("")).alias("title"),
-        html_text(first_inner_html(entry, AUTHOR_LINE)).alias("line"),
-        strip_ws(html_text(first_inner_html(entry, CITATIONS))).alias("cit"),
-        strip_ws(html_text(first_inner_html(entry, YEAR))).alias("yr"),
+        F.coalesce(decode_references(F.col("title")), F.lit("")).alias("title"),
+        decode_references(F.col("line")).alias("line"),
+        strip_ws(decode_references(F.col("cit"))).alias("cit"),
+        strip_ws(decode_references(F.col("yr"))).alias("yr"),
     )
     line, cit, yr = F.col("line"), F.col("cit"), F.col("yr")
     parts = F.split(line, SEPARATOR, -1)

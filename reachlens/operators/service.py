@@ -3,10 +3,10 @@ publications validated and nested, and the headline statistics built from them."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.text import int_text, is_year_text
+from reachlens.functions.text import fits_int, int_text
 from reachlens.operators.ranking import global_rank
 from reachlens.sources.landing import usable
 
@@ -60,14 +60,26 @@ def first_publications(responses: DataFrame, n: int = FIRST_PUBLICATIONS) -> Dat
     )
 
 
+def drop_reason() -> Column:
+    """Why a publication can't be used: it has no bib, or a year that isn't an integer the
+    year column can hold; null for the others.  A missing year is no reason."""
+    year = F.col("pub_year")
+    return F.when(F.col("bib_missing"), "missing_bib").when(year.isNotNull() & ~fits_int(year), "bad_year")
+
+
+def bib_rejects(first: DataFrame) -> DataFrame:
+    """The first publications that ``bib_normalize`` leaves out, each with the reason."""
+    rejects = first.select("scholar_id", "pos", "title", "pub_year", drop_reason().alias("reason"))
+    return rejects.filter(F.col("reason").isNotNull())
+
+
 def bib_normalize(first: DataFrame) -> DataFrame:
-    """Typed publications; entries without bib or with a non-integer year are dropped
-    and not replaced."""
+    """Typed publications; those of ``bib_rejects`` are dropped and not replaced."""
     year = F.col("pub_year")
     authors = F.when(
         F.col("author").isNull() | (F.col("author") == ""), F.array().cast("array<string>")
     ).otherwise(F.split(F.col("author"), AUTHOR_SEPARATOR, -1))
-    return first.filter(~F.col("bib_missing") & (year.isNull() | is_year_text(year))).select(
+    return first.filter(drop_reason().isNull()).select(
         "scholar_id",
         "pos",
         F.coalesce("title", F.lit("")).alias("title"),

@@ -36,10 +36,3 @@ def stager(spark: SparkSession):
     once: writes it once under the shared folder and reads it back."""
     root = shared_root(spark)
     return lambda df, label: stage(df, root, label)
-
-
-def decoded_sources(spark: SparkSession, base_dir: str, sources: list[str]) -> DataFrame:
-    """Final responses of ``sources`` decoded once and staged, for jobs that read many
-    resources of them; operators accept this frame in place of the landing table."""
-    raw = responses_table(spark, base_dir)
-    return stage(landing.final_of_sources(raw, sources), shared_root(spark), "decoded-" + "-".join(sources))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reachlens.operators import articles, lookups
 from reachlens.plans import blog, budget, companies, dashboard, events, landing, service, social, youtube
-from reachlens.plans.landing import decoded_sources, responses_table
+from reachlens.plans.landing import responses_table
 from reachlens.sources.sinks import replace_table, replace_table_or_csv, staging_scope
 from reachlens.sources.tables import read_table
 
@@ -110,7 +110,7 @@ def publish_publication_payload(spark: SparkSession, base_dir: str, out_dir: str
 
 def publish_lookup_rejects(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, bool]:
     """Accounts and handles without a first candidate, and handles that resolve to nothing."""
-    medium = decoded_sources(spark, base_dir, ["medium", "eventbrite"])
+    medium = responses_table(spark, base_dir)
     unresolved = articles.resolve_entities(medium).filter(F.col("entity_type").isNull()).select(
         "handle", F.lit("unresolved").alias("reason")
     )

@@ -93,7 +93,8 @@ def researcher_report(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = profiles.h_index_join(profiles.researcher_totals(pubs), ids, profiles.h_index_extract(pages))
     wide = profiles.researcher_year_columns(pubs, years)
     year_cols = [c for y in years for c in (f"publications_{y}", f"citations_{y}")]
-    return joined.join(wide, "researcher_name", "left").select(
+    wide = wide.withColumnRenamed("researcher_name", "name")
+    return joined.join(wide, F.col("researcher_name").eqNullSafe(F.col("name")), "left").select(
         "researcher_name", "researcher_segment", "total_citations", "total_publications", *year_cols,
         F.col("h_index"),
     )

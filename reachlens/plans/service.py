@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.operators import service
-from reachlens.plans.landing import decoded_sources
+from reachlens.plans.landing import responses_table
 from reachlens.sources.tables import read_table
 
 
@@ -15,22 +15,27 @@ def _roster(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def researcher_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Service roster rows with a usable citation profile and its counters."""
-    return service.researcher_profiles(_roster(spark, base_dir), decoded_sources(spark, base_dir, ["scholar"]))
+    return service.researcher_profiles(_roster(spark, base_dir), responses_table(spark, base_dir))
 
 
 def first_publications(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first ten publications of each profile, raw."""
-    return service.first_publications(decoded_sources(spark, base_dir, ["scholar"]))
+    return service.first_publications(responses_table(spark, base_dir))
 
 
 def bib_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated, typed first publications; invalid ones dropped and not replaced."""
-    return service.bib_normalize(service.first_publications(decoded_sources(spark, base_dir, ["scholar"])))
+    return service.bib_normalize(service.first_publications(responses_table(spark, base_dir)))
+
+
+def bib_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First publications dropped by the service, with the reason."""
+    return service.bib_rejects(service.first_publications(responses_table(spark, base_dir)))
 
 
 def publication_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles with their kept publication count and its citation sum."""
-    return service.profiles_with_counts(_roster(spark, base_dir), decoded_sources(spark, base_dir, ["scholar"]))
+    return service.profiles_with_counts(_roster(spark, base_dir), responses_table(spark, base_dir))
 
 
 def research_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def role_headcount(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publication_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per profiled researcher: rank, counters and nested validated first publications."""
-    return service.publication_overview(_roster(spark, base_dir), decoded_sources(spark, base_dir, ["scholar"]))
+    return service.publication_overview(_roster(spark, base_dir), responses_table(spark, base_dir))
 
 
 def publication_payload(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -95,11 +95,6 @@ def final_of(responses: DataFrame, source: str, resource: str | None = None) ->
     return selected if is_final(responses) else final_responses(selected)
 
 
-def final_of_sources(responses: DataFrame, sources: list[str]) -> DataFrame:
-    """Final requests of several sources at once, for staging before a report."""
-    return final_responses(responses.filter(F.col("source").isin(sources)))
-
-
 def usable(responses: DataFrame, source: str, resource: str, schema: str | None = None) -> DataFrame:
     """Usable final responses of one resource, the body parsed into ``j`` when a schema is given."""
     decoded = final_of(responses, source, resource).filter("usable").select(*REQUEST_KEY, "snapshot_ts", "body")

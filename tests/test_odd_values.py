@@ -4,6 +4,9 @@ All ids, names, pages and bodies are made up for the tests."""
 
 from __future__ import annotations
 
+from html import unescape
+from html.entities import html5
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from reachlens.functions.json import is_json_object
 from reachlens.functions.text import decimal_text, int_text, iso_timestamp, millis_timestamp
 from reachlens.operators.profiles import parsed_entries
 from reachlens.operators.ranking import global_rank
-from reachlens.operators.service import bib_normalize, first_publications
+from reachlens.operators.service import bib_normalize, bib_rejects, first_publications
 from reachlens.sources.sinks import replace_table, write_csv
 from tests.builders import RUN, entry, profile_page, resp, responses, table
 
@@ -27,9 +30,24 @@ def texts(spark, values, expression):
 def test_impossible_years_reject_one_entry(spark, year):
     pages = table(spark, "profile_pages", [("s1", 0, 200, profile_page([entry(year=year), entry(title="Kept")]), RUN)])
     assert {(r["title"], r["reason"]) for r in parsed_entries(pages).collect()} == {("T", "bad_year"), ("Kept", None)}
+    # the service keeps every year that its column can hold
     bibs = [{"num_citations": 1, "bib": {"title": t, "pub_year": y}} for t, y in (("T", year), ("Kept", "2021"))]
     rows = responses(spark, [resp("scholar", "author", "s1", {"citedby": 5, "publications": bibs})])
-    assert [r["title"] for r in bib_normalize(first_publications(rows)).collect()] == ["Kept"]
+    first = first_publications(rows)
+    dropped = [("T", "bad_year")] if int(year) > 2**31 - 1 else []
+    assert [(r["title"], r["reason"]) for r in bib_rejects(first).collect()] == dropped
+    assert bib_normalize(first).count() == 2 - len(dropped)
+
+
+def test_dropped_publications_have_a_reason(spark):
+    bibs = [{"title": "A", "pub_year": y} for y in ("2021", None, "n/a", "", " 2021", "-5")] + [None]
+    publications = [{"num_citations": 1, "bib": b} for b in bibs] + [{"num_citations": 2}]
+    rows = responses(spark, [resp("scholar", "author", "s1", {"publications": publications})])
+    first = first_publications(rows)
+    got = {r["pos"]: (r["title"], r["pub_year"], r["reason"]) for r in bib_rejects(first).collect()}
+    assert got == {2: ("A", "n/a", "bad_year"), 3: ("A", "", "bad_year"), 4: ("A", " 2021", "bad_year"),
+                   6: (None, None, "missing_bib"), 7: (None, None, "missing_bib")}
+    assert sorted(r["pos"] for r in bib_normalize(first).collect()) == [0, 1, 5]
 
 
 def test_number_and_date_text(spark):
@@ -42,13 +60,17 @@ def test_number_and_date_text(spark):
 
 def test_json_objects(spark):
     good = ['{"a": 1}', ' {"a": {"b": [1, null]}}\n', "{}"]
-    bad = ['{"a":1}{"b":2}', '{"a":1} }', "{'a':1}", '{"a":"x\ny"}', '{"a":1} ', '{"a":1}]', '{"a":1', "[1]", "", None]
+    bad = ['{"a":1}{"b":2}', '{"a":1} }', "{'a':1}", '{"a":"x\ny"}', '{"a":1} ', '{"a":1}]', '{"a":1', "[1]", "", None, '{"a": NaN}', '{"a": -Infinity}']
     assert texts(spark, good + bad, is_json_object) == [True] * len(good) + [False] * len(bad)
 
 
 def test_character_references(spark):
-    given = ["Caf&eacute; M&uuml;ller", "a &#8211; b&#x2026;", "&amp;lt; &unknown; &", "AT&T <b>R&amp;D</b>", None, "&#1114112;"]
-    assert texts(spark, given, html_text) == ["Café Müller", "a – b…", "&lt; &unknown; &", "AT&T R&D", None, "&#1114112;"]
+    given = ["Caf&eacute; M&uuml;ller", "a &#8211; b&#x2026;", "&amp;lt; &unknown; &", None, "&#1114112;", "&#146;&#128;&#0;&#xFFFE;|"]
+    given += ["&notit; &ampersand &copy2024 &lt&gt; &AMP &amp", "&#x110000;&#99999999999999999999;&#xD800;&#12", "&#;&#x;&1;&;&&amp;"]
+    assert texts(spark, given, html_text) == [t and unescape(t) for t in given]
+    assert texts(spark, ["AT&T <b>R&amp;D</b>"], html_text) == ["AT&T R&D"]
+    names = [f"a&{name} b" for name in html5]
+    assert texts(spark, names, html_text) == [unescape(name) for name in names]
 
 
 def test_single_quoted_attributes(spark):
