@@ -7,10 +7,8 @@ token among several (``gsc_a_h`` does not match ``gsc_a_hc``).
 
 from __future__ import annotations
 
-import json
 from html import unescape
 from html.entities import html5
-from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,16 +18,12 @@ LAST_CODE = 0x10FFFF
 # one of the older names that may stand without one (the longest that fits).
 NUMBER = "^&#([0-9]+|[xX][0-9a-fA-F]+);?"
 NAME = "^&([A-Za-z][A-Za-z0-9]*;)"
-OLD_NAMES = {name: text for name, text in html5.items() if not name.endswith(";")}
-OLD_NAME = f"^&({'|'.join(sorted(OLD_NAMES, reverse=True))})"
+OLD_NAME = f"^&({'|'.join(sorted((name for name in html5 if not name.endswith(';')), reverse=True))})"
 # Texts of the first numbers, some of which stand for other characters or none.
 FIRST_CODES = [unescape(f"&#{code};") for code in range(0xA0)]
-# Names dealt out by checksum, so that a lookup compares a name with few others.
-SLOTS = 2048
-NAMED_SLOTS: list[dict[str, str]] = [{} for _ in range(SLOTS)]
-for _name, _text in html5.items():
-    if _name.endswith(";"):
-        NAMED_SLOTS[crc32(_name.encode()) % SLOTS][_name] = _text
+# All names with their texts in one string: as a map, the table would make plans very large.
+_BEFORE, _BETWEEN = "\x01", "\x02"
+NAMED = "".join(f"{_BEFORE}{name}{_BETWEEN}{text}" for name, text in html5.items()) + _BEFORE
 
 
 def class_attr(cls: str) -> str:
@@ -67,21 +61,27 @@ def strip_tags(fragment: Column) -> Column:
     return F.regexp_replace(fragment, r"<[^>]*>", "")
 
 
-def decode_references(text: Column) -> Column:
-    """Decode all character references the way browsers do, also without a semicolon where
-    HTML allows that.  ``text`` is evaluated several times: give it a column of its own."""
-    parts = F.transform(F.split(text, "(?=&)", -1), _decode_first)
-    return F.when(text.contains("&"), F.concat_ws("", parts)).otherwise(text)
+def decode_references(texts: Column) -> Column:
+    """Decode all character references in an array of texts the way browsers do, also without
+    a semicolon where HTML allows that.
+
+    Texts that belong together are decoded in one call, as every call carries the table of
+    names.  ``texts`` is evaluated several times: give it a column of its own."""
+    decode = lambda text: F.concat_ws("", F.transform(F.split(text, "(?=&)", -1), _decode_first))
+    decoded = F.transform(texts, lambda text: F.when(text.contains("&"), decode(text)).otherwise(text))
+    return F.when(F.exists(texts, lambda text: text.contains("&")), decoded).otherwise(texts)
 
 
 def html_text(fragment: Column) -> Column:
     """Inner text: tags removed first, then character references decoded."""
-    return decode_references(strip_tags(fragment))
+    return F.get(decode_references(F.array(strip_tags(fragment))), 0)
 
 
-def _constant(values: list, schema: str) -> Column:
-    """A constant of any size, built from one literal when the query is optimised."""
-    return F.from_json(F.lit(json.dumps(values)), schema)
+def _named(name: Column) -> Column:
+    """The text that a name stands for, null for unknown names."""
+    at = F.position(F.concat(F.lit(_BEFORE), name, F.lit(_BETWEEN)), F.lit(NAMED))
+    text = F.substring_index(F.substring(F.lit(NAMED), at + F.length(name) + 2, F.lit(9)), _BEFORE, 1)
+    return F.when((name != "") & (at > 0), text)
 
 
 def _decode_first(part: Column) -> Column:
@@ -92,20 +92,13 @@ def _decode_first(part: Column) -> Column:
     code = F.least(number, F.lit(LAST_CODE + 1)).cast("int")
     no_character = code.between(0xFDD0, 0xFDEF) | (code.bitwiseAND(F.lit(0xFFFE)) == 0xFFFE)
     numbered = (
-        F.when(code < len(FIRST_CODES), F.get(_constant(FIRST_CODES, "array<string>"), code))
+        F.when(code < len(FIRST_CODES), F.get(F.split(F.lit(_BEFORE.join(FIRST_CODES)), _BEFORE), code))
         .when((code > LAST_CODE) | code.between(0xD800, 0xDFFF), "\ufffd")
         .when(no_character, "")
         .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
     )
     name = F.regexp_extract(part, NAME, 1)
-    slot = F.get(_constant(NAMED_SLOTS, "array<map<string,string>>"), (F.crc32(name.cast("binary")) % SLOTS).cast("int"))
-    named = F.try_element_at(slot, name)
     old_name = F.regexp_extract(part, OLD_NAME, 1)
-    old = F.try_element_at(_constant(OLD_NAMES, "map<string,string>"), old_name)
-    rest = lambda taken: F.substring(part, taken + 2, F.length(part))
-    return (
-        F.when(digits != "", F.concat(numbered, F.regexp_replace(part, NUMBER, "")))
-        .when(named.isNotNull(), F.concat(named, rest(F.length(name))))
-        .when(old.isNotNull(), F.concat(old, rest(F.length(old_name))))
-        .otherwise(part)
-    )
+    rest = lambda name: F.substring(part, F.length(name) + 2, F.length(part))
+    by_name = F.coalesce(F.concat(_named(name), rest(name)), F.concat(_named(old_name), rest(old_name)), part)
+    return F.when(digits != "", F.concat(numbered, F.regexp_replace(part, NUMBER, ""))).otherwise(by_name)

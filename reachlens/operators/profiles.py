@@ -61,17 +61,15 @@ def entry_rows(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     split_out = F.posexplode_outer(found) if keep_empty else F.posexplode(found)
     keys = [c for c in pages.columns if c != "html"]
     entry = F.col("entry")
-    patterns = {"title": TITLE, "line": AUTHOR_LINE, "cit": CITATIONS, "yr": YEAR}
     texts = pages.select(*keys, split_out.alias("pos", "entry")).select(
-        *keys, "pos", *[strip_tags(first_inner_html(entry, pattern)).alias(name) for name, pattern in patterns.items()]
+        *keys, "pos", F.array(*[strip_tags(first_inner_html(entry, p)) for p in (TITLE, AUTHOR_LINE, CITATIONS, YEAR)]).alias("texts")
     )
-    raw = texts.select(
-        *keys,
-        "pos",
-        F.coalesce(decode_references(F.col("title")), F.lit("")).alias("title"),
-        decode_references(F.col("line")).alias("line"),
-        strip_ws(decode_references(F.col("cit"))).alias("cit"),
-        strip_ws(decode_references(F.col("yr"))).alias("yr"),
+    # a row of its own: as a plain column, the decoding would be copied into every later use
+    decoded = texts.select(*keys, "pos", F.explode(F.array(decode_references(F.col("texts")))).alias("texts"))
+    text = [F.get("texts", F.lit(i)) for i in range(4)]
+    raw = decoded.select(
+        *keys, "pos", F.coalesce(text[0], F.lit("")).alias("title"), text[1].alias("line"),
+        strip_ws(text[2]).alias("cit"), strip_ws(text[3]).alias("yr"),
     )
     line, cit, yr = F.col("line"), F.col("cit"), F.col("yr")
     parts = F.split(line, SEPARATOR, -1)
