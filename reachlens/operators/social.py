@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MEASURES = ["impressions", "engagements", "followers"]
@@ -33,3 +33,25 @@ def social_metrics_validate(metrics: DataFrame) -> DataFrame:
     return metrics.select(
         "entity_id", "date", *MEASURES, reason.isNull().alias("accepted"), reason.alias("reason")
     )
+
+
+def engagement_yearly(metrics: DataFrame) -> DataFrame:
+    """Engagement and follower growth per page and calendar year.
+
+    Each day counts once, by its row of the greatest measures.  The rate covers the days that
+    have both measures; followers are those of the year's last day that shows any, compared
+    with the calendar year before (null if either is missing)."""
+    days = metrics.groupBy("entity_id", "date").agg(F.max(F.struct(*MEASURES)).alias("m")).select("entity_id", "date", "m.*")
+    both = F.col("impressions").isNotNull() & F.col("engagements").isNotNull()
+    shown = F.sum(F.when(both, F.col("impressions")))
+    known = F.when(F.col("followers").isNotNull(), F.col("date"))
+    years = days.groupBy("entity_id", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("engagements").alias("engagements"),
+        F.when(shown != 0, F.sum(F.when(both, F.col("engagements"))).cast("double") / shown).alias("engagement_rate"),
+        F.max_by("followers", known).alias("followers"),
+    )
+    by_year = Window.partitionBy("entity_id").orderBy("year")
+    before = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("followers").over(by_year))
+    return years.withColumn("follower_change", F.col("followers") - before)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachlens.operators import audience
 from reachlens.session import shared_root, use_utc
 from reachlens.sources import landing
 from reachlens.sources.sinks import stage
@@ -31,6 +32,11 @@ def response_rejects_by_entity(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.rejects_by_entity(landing.response_rejects(responses_table(spark, base_dir)))
 
 
+def audience_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Followers of every account in each collection run, and their change."""
+    return audience.audience_history(responses_table(spark, base_dir))
+
+
 def stager(spark: SparkSession):
     """``keep(df, label)`` for operators with an intermediate result read more than
     once: writes it once under the shared folder and reads it back."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.operators import profiles
-from reachlens.operators.rosters import scholar_roster_ids
+from reachlens.operators import catalogue, profiles
+from reachlens.operators.rosters import channel_roster_clean, scholar_roster_ids
+from reachlens.operators.videos import channel_stats
 from reachlens.session import shared_root, use_utc
 from reachlens.sources.sinks import stage
 from reachlens.sources.tables import read_table
@@ -108,3 +109,16 @@ def segment_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
 def combined_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly publications and citations of both groups added together."""
     return profiles.combined_series(profiles.segment_yearly(_pubs(spark, base_dir)))
+
+
+def publication_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The organisation's papers since 2020, each once, with all tracked researchers on it."""
+    return catalogue.publication_catalogue(_pubs(spark, base_dir))
+
+
+def segment_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reach of each segment: its channels' audience and its researchers' publications."""
+    ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))
+    channels = channel_roster_clean(read_table(spark, base_dir, "channel_roster"))
+    stats = channel_stats(read_table(spark, base_dir, "responses"))
+    return catalogue.segment_reach(channels, stats, ids, _pubs(spark, base_dir))

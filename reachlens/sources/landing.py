@@ -33,25 +33,24 @@ def select_resource(responses: DataFrame, source: str, resource: str | None = No
     return responses.filter(cond)
 
 
-def final_responses(responses: DataFrame) -> DataFrame:
-    """One row per request of the newest run per entity, with its last attempt.
+def last_attempts(responses: DataFrame) -> DataFrame:
+    """The row of the last attempt of every request of the newest run per entity.
 
-    Columns: request key, attempt, snapshot_ts, status, body, usable.  Applying it to
-    its own output (without ``usable``) returns the same rows, so stored final
-    responses can be merged with newly landed rows and decoded again.
-    """
+    Applying it to its own output returns the same rows, so stored final responses can be
+    merged with newly landed rows."""
     newest = responses.groupBy(*ENTITY_KEY).agg(F.max("snapshot_ts").alias("snapshot_ts"))
     current = responses.join(newest, ENTITY_KEY + ["snapshot_ts"], "left_semi")
-    last = current.groupBy(*REQUEST_KEY).agg(
-        F.max_by(F.struct("attempt", "status", "body", "snapshot_ts"), "attempt").alias("final")
-    )
-    return last.select(
-        *REQUEST_KEY,
-        F.col("final.attempt").alias("attempt"),
-        F.col("final.snapshot_ts").alias("snapshot_ts"),
-        F.col("final.status").alias("status"),
-        F.col("final.body").alias("body"),
-    ).withColumn("usable", usable_condition(F.col("status"), F.col("body")))
+    rest = [c for c in responses.columns if c not in REQUEST_KEY]
+    last = current.groupBy(*REQUEST_KEY).agg(F.max_by(F.struct(*rest), "attempt").alias("final"))
+    return last.select(*REQUEST_KEY, *[F.col(f"final.{c}").alias(c) for c in rest])
+
+
+def final_responses(responses: DataFrame) -> DataFrame:
+    """One row per request of the newest run per entity, with its last attempt.
+
+    Columns: request key, attempt, snapshot_ts, status, body, usable."""
+    last = last_attempts(responses.select(*REQUEST_KEY, "attempt", "snapshot_ts", "status", "body"))
+    return last.withColumn("usable", usable_condition(F.col("status"), F.col("body")))
 
 
 def usable_condition(status: Column, body: Column) -> Column:
@@ -69,11 +68,13 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Requests whose final response is an HTTP error or an unreadable body."""
-    return (
-        final_responses(responses)
-        .filter(~F.col("usable"))
-        .select(*REQUEST_KEY, "snapshot_ts", "status", reject_reason(F.col("status")).alias("reason"))
-    )
+    return rejected(final_responses(responses))
+
+
+def rejected(final: DataFrame) -> DataFrame:
+    """Those of the final requests that aren't usable, with the reason."""
+    reason = reject_reason(F.col("status")).alias("reason")
+    return final.filter(~F.col("usable")).select(*REQUEST_KEY, "snapshot_ts", "status", reason)
 
 
 def rejects_by_entity(rejects: DataFrame) -> DataFrame:

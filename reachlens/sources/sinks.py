@@ -1,11 +1,8 @@
-"""Report sinks: replacing stored tables, CSV export and bucketed partial rewrites.
-
-Stored reports are Parquet folders.  A full refresh replaces a table only when the new
-result has rows, so a failed collection run leaves the previous report in place.  An
-incremental refresh rewrites only the hash buckets of the entities it rebuilt, using
-dynamic partition overwrite; the rows to write are first staged in a folder of their
-own (removed after the rewrite) so a bucket is never read and overwritten by the same
-write.
+"""Report sinks: versioned tables, CSV export and staged intermediate results.
+
+A stored table is a folder of versions, each a Parquet folder, and readers see the last one
+that was completed.  A full refresh replaces a table only when the new result has rows, so a
+failed collection run leaves the previous report in place.
 """
 
 from __future__ import annotations
@@ -14,30 +11,78 @@ import threading
 import uuid
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
+# Subfolder of a stored table that names its versions; Spark's readers skip it.
+_MARKS = "_current"
 
 
-def replace_table(df: DataFrame, path: str, keep_old: bool = True) -> bool:
-    """Overwrite the table at ``path`` with ``df``; an empty result keeps the old rows
-    unless ``keep_old`` is off.
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path (any scheme) and the path object."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
-    The result is computed once, into a folder of its own, so a job that fails leaves the
-    old table as it was.  Returns True when the table was written.
-    """
-    new_path = f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder, none if it doesn't exist."""
+    system, target = _file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in system.listStatus(target)) if system.exists(target) else []
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    system, target = _file_system(spark, folder)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder name of the version that readers of a stored table see."""
+    marks = file_names(spark, f"{path}/{_MARKS}")
+    return marks[-1].partition(".")[2] if marks else None
+
+
+def switch_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make a fully written version folder the one that readers see.
+
+    The version's name is part of the name of an empty file, so the switch is the creation
+    of that file: it happens whole or not at all."""
+    marks = file_names(spark, f"{path}/{_MARKS}")
+    number = int(marks[-1].partition(".")[0]) + 1 if marks else 0
+    system, target = _file_system(spark, f"{path}/{_MARKS}/{number:012d}.{version}")
+    system.create(target, False).close()
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that ``replace_table`` stores."""
+    path = path.rstrip("/")
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def replace_table(df: DataFrame, path: str, keep_old: bool = True) -> bool:
+    """Store ``df`` as the new version of the table at ``path``; an empty result keeps the
+    rows stored before, if there are any, unless ``keep_old`` is off.
+
+    Every version is written to a folder of its own, and readers (``read_stored``) move to it
+    in one step once it is complete, so a failure at any point leaves the old rows readable.
+    Former versions stay until the store's retention rule removes them.  Returns True when
+    the table got a new version."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    version = f"version-{uuid.uuid4().hex}"
+    written = False
     try:
-        df.write.parquet(new_path)
-        new = df.sparkSession.read.schema(df.schema).parquet(new_path)
-        if keep_old and new.isEmpty():
-            return False
-        new.write.mode("overwrite").parquet(path)
-        return True
+        df.write.parquet(f"{path}/{version}")
+        new = spark.read.schema(df.schema).parquet(f"{path}/{version}")
+        if not (keep_old and new.isEmpty() and current_version(spark, path)):
+            switch_version(spark, path, version)
+            written = True
+        return written
     finally:
-        remove_folder(df.sparkSession, new_path)
+        if not written:
+            remove_folder(spark, f"{path}/{version}")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -71,52 +116,6 @@ def bucket_of(*cols: str | Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The stored table at ``path``, or an empty frame of ``schema`` before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def rewrite_buckets(
-    df: DataFrame, path: str, stage_prefix: str, sort_by: list[str] | None = None, emptied: list[int] = ()
-) -> None:
-    """Replace the bucket partitions present in ``df`` at ``path``; other buckets stay.
-
-    ``df`` may read from ``path`` itself: it is first written to a new folder named
-    ``stage_prefix`` plus a unique suffix, the target partitions are overwritten from
-    that copy, and the copy is removed afterwards.  With ``sort_by`` the rows of each
-    bucket are written in that order, so Parquet row-group statistics let later reads
-    that filter on those columns skip most of a bucket.
-
-    Overwriting leaves a bucket alone that has no new rows.  Buckets that may have lost all
-    their rows are named in ``emptied``: each gets one row of nulls, which readers skip.
-    """
-    spark = df.sparkSession
-    if emptied:
-        blank = spark.createDataFrame([(b,) for b in emptied], f"{BUCKET} int")
-        df = df.unionByName(blank, allowMissingColumns=True)
-    stage_path = f"{stage_prefix}-{uuid.uuid4().hex}"
-    try:
-        df.write.parquet(stage_path)
-        staged = spark.read.schema(df.schema).parquet(stage_path)
-        if sort_by:
-            # no shuffle: every task sorts its own rows, so each written file is ordered
-            # and a bucket holding a hot entity is still written by many tasks
-            staged = staged.sortWithinPartitions(BUCKET, *sort_by)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    finally:
-        remove_folder(spark, stage_path)
-
-
 _open_scopes = threading.local()
 
 
@@ -144,9 +143,8 @@ def staging_scope(spark: SparkSession):
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete one folder through the Hadoop file system of its path (any scheme)."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    system, target = _file_system(spark, path)
+    system.delete(target, True)
 
 
 def stage(df: DataFrame, root: str, label: str) -> DataFrame:

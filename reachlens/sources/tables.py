@@ -46,7 +46,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def _sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+def sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A sheet export as it is: all columns of the header, as text."""
     # Sheet exports quote cells that hold commas, quotes or line breaks; multiLine
     # reads each file whole, in one task, so rows keep their order within the file.
     return (
@@ -67,7 +68,7 @@ def read_sheet_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     file's task index in the upper bits when several files are read.  Columns the
     schema declares but the header lacks are null.
     """
-    raw = _sheet_csv(spark, path)
+    raw = sheet_csv(spark, path)
     present = set(raw.columns)
     fields = StructType.fromDDL(SCHEMAS[name]).fields
     cols = []
@@ -84,7 +85,7 @@ def read_sheet_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_budget_csv(spark: SparkSession, path: str, entity_id: str) -> DataFrame:
     """Read a budget sheet exported as CSV into the ``budget_sheet`` layout: the first
     column is the row label, the following columns are the cells in sheet order."""
-    raw = _sheet_csv(spark, path)
+    raw = sheet_csv(spark, path)
     label, *cells = raw.columns
     return raw.select(
         F.lit(entity_id).alias("entity_id"),

@@ -1,13 +1,9 @@
 """Decoding the landing table as a stream.
 
-Each micro-batch of newly landed rows is merged into a stored state of final
-responses: one row per request of each entity's newest collection run, with its
-highest attempt.  The state is partitioned by a hash bucket of (source, resource,
-entity_id), so all requests of an entity live in one bucket and only the buckets
-touched by the batch are read and rewritten.  The merge is a max over snapshots and
-attempts, so replaying a batch after a failure, re-delivered rows and late rows of an
-older run all leave the state unchanged.  The decoded table and the reject quarantine
-are rewritten for the same buckets.
+Each micro-batch of newly landed rows is checked (one readable JSON object, status 200) and
+appended to a log.  Readers take, per request, the last attempt of its entity's newest
+collection run, so a repeated batch, re-delivered rows and late rows of an older run change
+nothing, and no batch rewrites what others stored.
 """
 
 from __future__ import annotations
@@ -16,76 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.sources import landing
-from reachlens.sources.sinks import BUCKET, bucket_of, read_if_exists, rewrite_buckets
+from reachlens.sources.sinks import bucket_of
 from reachlens.sources.tables import SCHEMAS
+from reachlens.streaming.log import BatchLog
 
-# Buckets of the stored state; each holds whole entities.
-DEFAULT_BUCKETS = 64
-
-STATE_SCHEMA = SCHEMAS["responses"] + f", {BUCKET} int"
-DECODED_SCHEMA = (
-    "source string, resource string, entity_id string, item_id string, page_no int, "
-    f"snapshot_ts timestamp, body string, {BUCKET} int"
-)
-REJECTS_SCHEMA = (
-    "source string, resource string, entity_id string, item_id string, page_no int, "
-    f"snapshot_ts timestamp, status int, reason string, {BUCKET} int"
-)
-# order of the rows within a bucket, so reads filtered by source and resource skip
-# the row groups of other resources
-STATE_ORDER = ["source", "resource", "entity_id"]
+# Buckets of the stored rows; each holds whole entities.
+DEFAULT_BUCKETS = 16
 LANDING_COLUMNS = ["source", "resource", "entity_id", "item_id", "page_no", "attempt", "status", "body", "snapshot_ts"]
 
 
-def entity_bucket(buckets: int):
-    return bucket_of("source", "resource", "entity_id", buckets=buckets)
-
-
 class DecodeStore:
-    """Paths of the stored state, decoded table and quarantine under ``root``."""
+    """Checked responses under ``root``, and the decoded table and quarantine they give."""
 
     def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS):
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.state = f"{self.root}/state"
-        self.decoded = f"{self.root}/decoded"
-        self.rejects = f"{self.root}/rejects"
+        self.log = BatchLog(f"{self.root}/responses", f"{SCHEMAS['responses']}, usable boolean", self._last)
+
+    def _last(self, rows: DataFrame) -> DataFrame:
+        """The final requests of the newest runs, all that any reader needs."""
+        last = landing.last_attempts(rows.select(*LANDING_COLUMNS, "usable"))
+        return last.withColumn("bucket", self._bucket())
+
+    def _bucket(self):
+        return bucket_of("source", "resource", "entity_id", buckets=self.buckets)
 
-    def stage(self, name: str, batch_id: int) -> str:
-        """Name prefix of the copy a bucket rewrite stages (and removes) for a batch."""
-        return f"{self.root}/staging/{name}-batch{batch_id}"
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one batch of landed rows."""
+        landed = batch.select(*LANDING_COLUMNS).withColumn("usable", landing.usable_condition(F.col("status"), F.col("body")))
+        self.log.append(landed.withColumn("bucket", self._bucket()), batch_id)
+        self.log.compact(batch.sparkSession, batch_id)
 
-    def read_state(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.state, STATE_SCHEMA)
+    def read_final(self, spark: SparkSession) -> DataFrame:
+        return landing.last_attempts(self.log.read(spark).select(*LANDING_COLUMNS, "usable"))
 
     def read_decoded(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.decoded, DECODED_SCHEMA).filter("source is not null").drop(BUCKET)
+        return self.read_final(spark).filter("usable").select(*landing.REQUEST_KEY, "snapshot_ts", "body")
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.rejects, REJECTS_SCHEMA).filter("source is not null").drop(BUCKET)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch of landed rows into the stored state; returns the new state
-        rows of the touched buckets (read back from storage)."""
-        spark = batch.sparkSession
-        landed = batch.select(*LANDING_COLUMNS).withColumn(BUCKET, entity_bucket(self.buckets))
-        # the touched bucket ids: at most `buckets` small integers
-        touched = [r[BUCKET] for r in landed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return spark.createDataFrame([], STATE_SCHEMA)
-        old = self.read_state(spark).filter(F.col(BUCKET).isin(touched))
-        final = landing.final_responses(old.select(*LANDING_COLUMNS).unionByName(landed.drop(BUCKET)))
-        state = final.select(*LANDING_COLUMNS).withColumn(BUCKET, entity_bucket(self.buckets))
-        rewrite_buckets(state, self.state, self.stage("state", batch_id), sort_by=STATE_ORDER)
-        current = self.read_state(spark).filter(F.col(BUCKET).isin(touched))
-        checked = current.withColumn("usable", landing.usable_condition(F.col("status"), F.col("body")))
-        decoded = checked.filter("usable").select(*landing.REQUEST_KEY, "snapshot_ts", "body", BUCKET)
-        rejects = checked.filter(~F.col("usable")).select(
-            *landing.REQUEST_KEY, "snapshot_ts", "status", landing.reject_reason(F.col("status")).alias("reason"), BUCKET
-        )
-        rewrite_buckets(decoded, self.decoded, self.stage("decoded", batch_id), emptied=touched)
-        rewrite_buckets(rejects, self.rejects, self.stage("rejects", batch_id), emptied=touched)
-        return current
+        return landing.rejected(self.read_final(spark))
 
 
 def stream_path(base_dir: str, name: str) -> str:

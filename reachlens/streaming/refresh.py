@@ -2,24 +2,20 @@
 
 The landing table is read as a stream.  Every micro-batch:
 
-1. merges its rows into a per-run state: the final attempt of each request within each
-   collection run (``snapshot_ts``), partitioned by a hash bucket of the entity, and
-   re-derives the narrow link tables (handle -> user, account -> organisation) of the
-   buckets it changed;
-2. finds the (entity, run) pairs the batch touched - a channel, company or
-   organisation directly, a blog author through its handle search or user id;
-3. rebuilds the report rows of those pairs with the batch operators over that run's
-   state, reading only the state buckets of the entities involved (the touched ones
-   and the users or accounts linked to them), and replaces exactly those pairs in a
-   report history (an empty rebuild removes the pair, other pairs stay);
-4. republishes, for the touched entities, the rows of each entity's newest run that
-   yields rows.
-
-Because the published rows are a function of all runs seen (not of arrival order), a
-late row of an older run never replaces a newer run, a re-delivered row changes
-nothing, and replaying a batch after a failure rewrites the same rows.  The loop in
-step 3 runs once per distinct run in the batch; runs are collection dates, a short
-list bounded by the calendar.
+1. appends its rows, and the links they hold between entities (handle -> user, account ->
+   organisation), to logs;
+2. finds the (entity, run) pairs it touched - a channel, company or organisation directly,
+   a blog author through its handle search or user id;
+3. rebuilds the report rows of those pairs with the batch operators over that run's landed
+   rows, reading only the buckets of the entities involved, and appends them to a report
+   log; a pair that no longer yields rows is appended as empty.
+
+A report holds, per entity, the last rebuilt rows of the newest run that yields any.  That
+depends on all rows seen, not on how they were dealt into batches: a late row of an older run
+never replaces a newer run, a re-delivered row changes nothing, and a batch repeated after a
+failure writes the same rows.  Only an entity none of whose runs yields rows any more keeps
+the last ones it had.  The loop in step 3 runs once per distinct run in the batch; runs are
+collection dates, a short list bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -31,15 +27,12 @@ from pyspark.sql import functions as F
 
 from reachlens.operators import articles, events, videos
 from reachlens.plans.companies import followers_report
-from reachlens.sources.sinks import BUCKET, bucket_of, read_if_exists, rewrite_buckets
+from reachlens.sources.sinks import BUCKET, bucket_of
 from reachlens.sources.tables import SCHEMAS
 from reachlens.streaming.decode import DEFAULT_BUCKETS, LANDING_COLUMNS, landing_stream
+from reachlens.streaming.log import BatchLog
 
 RUN_KEY = ["source", "resource", "entity_id", "item_id", "page_no", "snapshot_ts"]
-STATE_SCHEMA = SCHEMAS["responses"] + f", {BUCKET} int"
-# order of the state rows within a bucket: lookups by source and resource (user
-# searches, organisation lists) skip the row groups of other resources
-STATE_ORDER = ["source", "resource", "entity_id", "snapshot_ts"]
 
 
 @dataclass(frozen=True)
@@ -74,68 +67,65 @@ def final_per_run(rows: DataFrame) -> DataFrame:
 
 
 class RefreshStore:
+    """The logs of landed rows, links and rebuilt reports under ``root``."""
+
     def __init__(self, root: str, buckets: int = DEFAULT_BUCKETS):
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.state = f"{self.root}/run_state"
-        self.search_links = f"{self.root}/links/user_search"
-        self.org_links = f"{self.root}/links/organizations"
-
-    def history(self, report: Report) -> str:
-        return f"{self.root}/history/{report.name}"
-
-    def published(self, report: Report) -> str:
-        return f"{self.root}/reports/{report.name}"
-
-    def stage(self, name: str, batch_id: int) -> str:
-        """Name prefix of the copy a bucket rewrite stages (and removes) for a batch."""
-        return f"{self.root}/staging/{name}-batch{batch_id}"
-
-    def read_state(self, spark: SparkSession) -> DataFrame:
-        return read_if_exists(spark, self.state, STATE_SCHEMA)
-
-    def read_links(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The link tables without their bucket column: (handle, snapshot_ts, user_id)
-        and (account_id, snapshot_ts, org_id)."""
-        return (
-            read_if_exists(spark, self.search_links, SEARCH_LINK_SCHEMA).drop(BUCKET),
-            read_if_exists(spark, self.org_links, ORG_LINK_SCHEMA).drop(BUCKET),
-        )
+        self.landed = BatchLog(f"{self.root}/landed", SCHEMAS["responses"], self._merge_landed)
+        self.searches = BatchLog(f"{self.root}/links/user_search", "handle string, snapshot_ts timestamp, user_id string", DataFrame.distinct)
+        self.organizations = BatchLog(f"{self.root}/links/organizations", "account_id string, snapshot_ts timestamp, org_id string", DataFrame.distinct)
+        self.reports = {
+            report.name: BatchLog(
+                f"{self.root}/reports/{report.name}", f"{report.schema}, snapshot_ts timestamp, batch long, filled boolean",
+                lambda rows, report=report: _useful_rebuilds(report, rows),
+            )
+            for report in REPORTS
+        }
+
+    def bucket(self, column: str):
+        return bucket_of(column, buckets=self.buckets)
+
+    def _merge_landed(self, rows: DataFrame) -> DataFrame:
+        return final_per_run(rows).withColumn(BUCKET, self.bucket("entity_id"))
 
     def read_report(self, spark: SparkSession, report: Report) -> DataFrame:
-        return read_if_exists(spark, self.published(report), f"{report.schema}, {BUCKET} int").drop(BUCKET)
-
-    def entity_bucket(self, col: str):
-        return bucket_of(col, buckets=self.buckets)
-
+        """Per entity the rows of its newest run that yields any."""
+        log, key = self.reports[report.name].read(spark), report.entity
+        rebuilds = _rebuilds(report, log)
+        # runs that still yield rows come before those that once did
+        chosen = rebuilds.groupBy(key).agg(F.max(F.struct(F.col("last") == F.col("last_filled"), "snapshot_ts", "last_filled")).alias("c"))
+        chosen = chosen.select(key, "c.snapshot_ts", F.col("c.last_filled").alias("batch"))
+        columns = [field.split()[0] for field in report.schema.split(", ")]
+        return log.filter("filled").join(chosen, [key, "snapshot_ts", "batch"], "left_semi").select(*columns)
+
+
+def _rebuilds(report: Report, log: DataFrame) -> DataFrame:
+    """Per entity and run with rows in any rebuild: its last rebuild, and the last one with rows."""
+    last = log.groupBy(report.entity, "snapshot_ts").agg(
+        F.max("batch").alias("last"), F.max(F.when(F.col("filled"), F.col("batch"))).alias("last_filled")
+    )
+    return last.filter("last_filled is not null")
 
-def _merge_state(store: RefreshStore, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    landed = batch.select(*LANDING_COLUMNS).withColumn(BUCKET, store.entity_bucket("entity_id"))
-    touched = [r[BUCKET] for r in landed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    old = store.read_state(spark).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = final_per_run(old.unionByName(landed.drop(BUCKET))).withColumn(BUCKET, store.entity_bucket("entity_id"))
-    rewrite_buckets(merged, store.state, store.stage("run_state", batch_id), sort_by=STATE_ORDER)
-    _merge_links(spark, store, touched, batch_id)
 
+def _useful_rebuilds(report: Report, log: DataFrame) -> DataFrame:
+    """The rows of the last rebuilds, with or without rows; earlier ones have been replaced."""
+    kept = _rebuilds(report, log).select(report.entity, "snapshot_ts", F.explode(F.array("last", "last_filled")).alias("batch"))
+    return log.join(kept.distinct(), [report.entity, "snapshot_ts", "batch"], "left_semi")
 
-SEARCH_LINK_SCHEMA = f"handle string, snapshot_ts timestamp, user_id string, {BUCKET} int"
-ORG_LINK_SCHEMA = f"account_id string, snapshot_ts timestamp, org_id string, {BUCKET} int"
 
+def entity_links(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between entities whose rows a report combines: (handle, snapshot_ts, user_id)
+    from user searches and (account_id, snapshot_ts, org_id) from organisation lists.
 
-def state_links(run_state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Narrow lookups between entities whose rows a report combines: (handle,
-    snapshot_ts, user_id) from user searches and (account_id, snapshot_ts, org_id)
-    from organisation lists, each with the state bucket of its row."""
-    searches = run_state.filter((F.col("source") == "medium") & (F.col("resource") == "user_search")).select(
+    Every attempt's link counts: one too many only has a report rebuilt in vain."""
+    searches = landed.filter((F.col("source") == "medium") & (F.col("resource") == "user_search")).select(
         F.col("entity_id").alias("handle"),
         "snapshot_ts",
         F.get(F.from_json("body", articles.USER_SEARCH_SCHEMA)["users"], 0).alias("user_id"),
         BUCKET,
     )
-    orgs = run_state.filter((F.col("source") == "eventbrite") & (F.col("resource") == "organizations")).select(
+    orgs = landed.filter((F.col("source") == "eventbrite") & (F.col("resource") == "organizations")).select(
         F.col("entity_id").alias("account_id"),
         "snapshot_ts",
         F.get(F.from_json("body", events.ORGANIZATIONS_SCHEMA)["organizations"], 0)["id"].alias("org_id"),
@@ -144,15 +134,6 @@ def state_links(run_state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return searches, orgs
 
 
-def _merge_links(spark: SparkSession, store: RefreshStore, touched: list[int], batch_id: int) -> None:
-    """Re-derive the link rows of the touched state buckets (already merged) and
-    replace those buckets of the link tables; other buckets keep their rows, since a
-    bucket's state rows are only ever added to or superseded."""
-    searches, orgs = state_links(store.read_state(spark).filter(F.col(BUCKET).isin(touched)))
-    rewrite_buckets(searches, store.search_links, store.stage("search_links", batch_id))
-    rewrite_buckets(orgs, store.org_links, store.stage("org_links", batch_id))
-
-
 def _touched_entities(landed: DataFrame, searches: DataFrame, orgs: DataFrame) -> dict[str, DataFrame]:
     """(entity, snapshot_ts) pairs of each report touched by the landed rows."""
     pairs = landed.select("source", "resource", "entity_id", "snapshot_ts").distinct()
@@ -207,63 +188,37 @@ def _rebuild(report: Report, run_rows: DataFrame, channel_roster: DataFrame, com
     return out
 
 
-def _publish(store: RefreshStore, report: Report, fresh: DataFrame, touched: DataFrame, batch_id: int) -> None:
-    """Replace the rebuilt (entity, run) pairs in the history, then republish the newest
-    run with rows for the touched entities' buckets.  A pair whose rebuild is empty keeps
-    its old rows."""
-    spark = fresh.sparkSession
-    key = report.entity
-    hist_schema = f"{report.schema}, snapshot_ts timestamp, {BUCKET} int"
-    touched = touched.withColumn(BUCKET, store.entity_bucket(key))
-    buckets = [r[BUCKET] for r in touched.select(BUCKET).distinct().collect()]
-    if not buckets:
-        return
-    history = read_if_exists(spark, store.history(report), hist_schema).filter(F.col(BUCKET).isin(buckets))
-    kept = history.join(fresh.select(key, "snapshot_ts").distinct(), [key, "snapshot_ts"], "left_anti")
-    new_history = kept.unionByName(fresh.withColumn(BUCKET, store.entity_bucket(key)))
-    rewrite_buckets(new_history, store.history(report), store.stage(f"history_{report.name}", batch_id))
-    current = read_if_exists(spark, store.history(report), hist_schema).filter(F.col(BUCKET).isin(buckets))
-    newest = current.groupBy(key).agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    published = current.join(newest, [key, "snapshot_ts"], "left_semi").drop("snapshot_ts")
-    rewrite_buckets(published, store.published(report), store.stage(f"published_{report.name}", batch_id))
-
-
 def refresh_batch(
     store: RefreshStore, batch: DataFrame, batch_id: int, channel_roster: DataFrame, company_roster: DataFrame
 ) -> None:
+    """Add one batch of landed rows and rebuild what it touched."""
     spark = batch.sparkSession
-    landed = batch.select(*LANDING_COLUMNS).persist()
-    try:
-        _merge_state(store, landed, batch_id)
-        searches, orgs = store.read_links(spark)
-        touched = _touched_entities(landed, searches, orgs)
-        # collection runs in this batch: a short, calendar-bounded list
-        runs = [r["snapshot_ts"] for r in landed.select("snapshot_ts").distinct().collect()]
-        for report in REPORTS:
-            pairs = touched[report.name]
-            # only the state buckets holding the rows these rebuilds read (partition
-            # pruning on the bucket folders); bounded by the bucket count
-            ids = _needed_ids(report, pairs, searches, orgs).filter(F.col("entity_id").isNotNull())
-            buckets = [r[BUCKET] for r in ids.select(store.entity_bucket("entity_id").alias(BUCKET)).distinct().collect()]
-            if not buckets:
-                continue
-            state = store.read_state(spark).filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-            fresh_parts = []
-            for run in runs:
-                run_rows = state.filter(F.col("snapshot_ts") == F.lit(run))
-                rebuilt = _rebuild(report, run_rows, channel_roster, company_roster)
-                run_pairs = pairs.filter(F.col("snapshot_ts") == F.lit(run)).select(report.entity)
-                fresh_parts.append(
-                    rebuilt.join(run_pairs, report.entity, "left_semi").withColumn("snapshot_ts", F.lit(run))
-                )
-            fresh = fresh_parts[0]
-            for part in fresh_parts[1:]:
-                fresh = fresh.unionByName(part)
-            fresh = fresh.persist()
-            _publish(store, report, fresh, pairs, batch_id)
-            fresh.unpersist()
-    finally:
-        landed.unpersist()
+    landed = store.landed.append(batch.select(*LANDING_COLUMNS).withColumn(BUCKET, store.bucket("entity_id")), batch_id)
+    for log, links in zip((store.searches, store.organizations), entity_links(landed), strict=True):
+        log.append(links, batch_id)
+    searches, orgs = store.searches.read(spark).drop(BUCKET), store.organizations.read(spark).drop(BUCKET)
+    touched = _touched_entities(landed, searches, orgs)
+    # collection runs in this batch: a short, calendar-bounded list
+    runs = [r["snapshot_ts"] for r in landed.select("snapshot_ts").distinct().collect()]
+    for report in REPORTS:
+        pairs = touched[report.name]
+        # bounded by the bucket count
+        ids = _needed_ids(report, pairs, searches, orgs).filter(F.col("entity_id").isNotNull())
+        buckets = [r[BUCKET] for r in ids.select(store.bucket("entity_id").alias(BUCKET)).distinct().collect()]
+        if not buckets:
+            continue
+        known = store.landed.read(spark, buckets).drop(BUCKET)
+        rebuilt = None
+        for run in runs:
+            rows = _rebuild(report, known.filter(F.col("snapshot_ts") == F.lit(run)), channel_roster, company_roster)
+            rows = rows.withColumn("filled", F.lit(True))
+            of_run = pairs.filter(F.col("snapshot_ts") == F.lit(run)).select(report.entity)
+            part = of_run.join(rows, report.entity, "left").withColumn("snapshot_ts", F.lit(run))
+            rebuilt = part if rebuilt is None else rebuilt.unionByName(part)
+        rebuilt = rebuilt.withColumn("filled", F.coalesce("filled", F.lit(False))).withColumn("batch", F.lit(batch_id).cast("long"))
+        store.reports[report.name].append(rebuilt.withColumn(BUCKET, store.bucket(report.entity)), batch_id)
+    for log in (store.landed, store.searches, store.organizations, *store.reports.values()):
+        log.compact(spark, batch_id)
 
 
 def run_refresh(

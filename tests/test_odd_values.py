@@ -17,7 +17,7 @@ from reachlens.functions.text import decimal_text, int_text, iso_timestamp, mill
 from reachlens.operators.profiles import parsed_entries
 from reachlens.operators.ranking import global_rank
 from reachlens.operators.service import bib_normalize, bib_rejects, first_publications
-from reachlens.sources.sinks import replace_table, write_csv
+from reachlens.sources.sinks import read_stored, replace_table, write_csv
 from tests.builders import RUN, entry, profile_page, resp, responses, table
 
 
@@ -92,5 +92,5 @@ def test_quoted_cells_and_emptied_tables(spark, tmp_path):
     write_csv(rows, str(tmp_path / "csv"))
     assert spark.read.option("header", True).option("escape", '"').csv(str(tmp_path / "csv")).first()["cell"] == 'a "b", c'
     path = str(tmp_path / "rejects")
-    assert replace_table(rows, path) and not replace_table(rows.limit(0), path) and spark.read.parquet(path).count() == 1
-    assert replace_table(rows.limit(0), path, keep_old=False) and spark.read.parquet(path).count() == 0
+    assert replace_table(rows, path) and not replace_table(rows.limit(0), path) and read_stored(spark, path).count() == 1
+    assert replace_table(rows.limit(0), path, keep_old=False) and read_stored(spark, path).count() == 0

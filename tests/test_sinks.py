@@ -1,20 +1,20 @@
-"""Report sinks: replace, keep old rows on an empty result, CSV fallback, bucket rewrites."""
+"""Report sinks: replace, keep old rows on an empty result or a failure, CSV fallback."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from reachlens.plans.publish import publish, publish_event_records, publish_video_report
 from reachlens.session import shared_root
+from reachlens.sources import sinks
 from reachlens.sources.sinks import (
-    bucket_of,
-    read_if_exists,
+    read_stored,
     replace_table,
     replace_table_or_csv,
-    rewrite_buckets,
     stage,
     staging_scope,
     write_csv,
@@ -30,9 +30,9 @@ def test_empty_result_keeps_old_rows(spark):
     path = tempfile.mkdtemp(prefix="sink-") + "/t"
     assert replace_table(spark.createDataFrame([(1, "a")], "k int, v string"), path)
     assert not replace_table(spark.createDataFrame([], "k int, v string"), path)
-    assert spark.read.parquet(path).count() == 1
+    assert read_stored(spark, path).count() == 1
     assert replace_table(spark.createDataFrame([(2, "b"), (3, None)], "k int, v string"), path)
-    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [2, 3]
+    assert sorted(r.k for r in read_stored(spark, path).collect()) == [2, 3]
 
 
 def test_csv_has_header_and_blank_nulls(spark):
@@ -67,29 +67,27 @@ def test_failed_table_write_falls_back_to_csv(spark):
     assert back.columns == ["year", "n"] and back.count() == 2
 
 
-def test_rewrite_buckets_only_touches_its_buckets(spark):
-    path = tempfile.mkdtemp(prefix="bucket-") + "/t"
-    stage = tempfile.mkdtemp(prefix="stage-")
-    rows = spark.createDataFrame([(f"e{i}", i) for i in range(20)], "e string, v int").withColumn(
-        "bucket", bucket_of("e", buckets=4)
-    )
-    rewrite_buckets(rows, path, stage + "/first")
-    one = rows.filter(F.col("bucket") == 0).limit(1).collect()[0]
-    changed = spark.createDataFrame([(one.e, 99, one.bucket)], "e string, v int, bucket int")
-    rewrite_buckets(changed, path, stage + "/second")
-    stored = read_if_exists(spark, path, "e string, v int, bucket int")
-    others = rows.filter(F.col("bucket") != one.bucket).count()
-    assert stored.count() == others + 1
-    assert stored.filter(F.col("e") == one.e).collect()[0].v == 99
-    # the staged copies are removed once the rewrite is stored
-    assert os.listdir(stage) == []
+@pytest.mark.parametrize("step", ["write", "switch"])
+def test_failed_replacement_keeps_old_rows(spark, monkeypatch, step):
+    path = tempfile.mkdtemp(prefix="sink-") + "/t"
+    assert replace_table(spark.range(3), path)
+    broken = spark.range(5)
+    if step == "write":
+        broken = broken.filter(F.when(F.col("id") > 3, F.raise_error(F.lit("made to fail"))).isNull())
+    else:
+        monkeypatch.setattr(sinks, "switch_version", lambda *_: (_ for _ in ()).throw(OSError("made to fail")))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken, path)
+    assert read_stored(spark, path).count() == 3
+    # what the failed job wrote is gone
+    assert len([name for name in os.listdir(path) if name.startswith("version-")]) == 1
 
 
 def test_publishers_write_reports_and_rejects(spark, sf_tiny):
     out = tempfile.mkdtemp(prefix="publish-")
     written = publish_video_report(spark, sf_tiny, out)
     assert written["video_report"]
-    report = spark.read.parquet(f"{out}/video_report")
+    report = read_stored(spark, f"{out}/video_report")
     assert report.groupBy("channel_id").count().filter("count != 7").count() == 0
     split = publish_event_records(spark, sf_tiny, out)
     assert split["events"]
@@ -113,7 +111,7 @@ def test_publish_leaves_no_staged_tables(spark, sf_tiny):
     written = publish(spark, "article_report", sf_tiny, out)
     assert written["article_report"] == "table"
     assert _staged_folders(spark) == before
-    assert spark.read.parquet(f"{out}/article_report").count() > 0
+    assert read_stored(spark, f"{out}/article_report").count() > 0
 
 
 def test_sheet_csv_round_trip(spark, sf_tiny):

@@ -3,6 +3,7 @@ in several files out of order, re-delivered, and a stop and restart in between."
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from reachlens.operators import articles, events, videos
 from reachlens.plans.companies import followers_report
 from reachlens.sources import landing
-from reachlens.sources.sinks import BUCKET
+from reachlens.sources.sinks import folder_size
 from reachlens.sources.tables import read_table
-from reachlens.streaming.decode import run_decode_stream
-from reachlens.streaming.refresh import REPORTS, run_refresh, state_links, stored_row_counts
+from reachlens.streaming import log
+from reachlens.streaming.decode import DecodeStore, run_decode_stream
+from reachlens.streaming.refresh import REPORTS, RefreshStore, refresh_batch, run_refresh, stored_row_counts
+from tests.builders import resp, responses, table
 
 
 @pytest.fixture(scope="module")
@@ -44,28 +47,23 @@ def landing_glob(files):
     return os.path.dirname(files[0][0]) + "/part*"
 
 
-def no_staged_copies(root: str) -> bool:
-    staging = os.path.join(root, "staging")
-    return not os.path.isdir(staging) or os.listdir(staging) == []
-
-
-def test_stream_decode_equals_batch_after_restart(spark, landed):
-    responses, files = landed
+def test_stream_decode_equals_batch_after_restart(spark, landed, monkeypatch):
+    monkeypatch.setattr(log, "MERGE_BATCHES", 2)
+    rows, files = landed
     root = tempfile.mkdtemp(prefix="decode-")
     land(files, 2)
     run_decode_stream(spark, landing_glob(files), root, buckets=4, max_files_per_trigger=1)
     land(files, len(files))
     store = run_decode_stream(spark, landing_glob(files), root, buckets=4, max_files_per_trigger=1)
     got = store.read_decoded(spark)
-    want = landing.decode_responses(responses)
+    want = landing.decode_responses(rows)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     rejects = store.read_rejects(spark)
-    assert rejects.exceptAll(landing.response_rejects(responses)).count() == 0
+    assert rejects.exceptAll(landing.response_rejects(rows)).count() == 0
     # a second resume with nothing new changes nothing
     again = run_decode_stream(spark, landing_glob(files), root, buckets=4).read_decoded(spark)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
-    assert no_staged_copies(root)
 
 
 def newest_run_with_rows(spark, responses, channel_roster, company_roster):
@@ -92,7 +90,7 @@ def newest_run_with_rows(spark, responses, channel_roster, company_roster):
 # bucket of a linked user or account would show up as a wrong report
 @pytest.mark.parametrize("buckets", [4, 64])
 def test_refresh_keeps_newest_run_with_rows(spark, landed, sf_tiny, buckets):
-    responses, files = landed
+    rows, files = landed
     channel_roster = read_table(spark, sf_tiny, "channel_roster")
     company_roster = read_table(spark, sf_tiny, "company_roster")
     root = tempfile.mkdtemp(prefix="refresh-")
@@ -102,11 +100,37 @@ def test_refresh_keeps_newest_run_with_rows(spark, landed, sf_tiny, buckets):
     store = run_refresh(spark, landing_glob(files), root, channel_roster, company_roster, buckets=buckets,
                         max_files_per_trigger=1)
     got = {(r["report"], r["entity_id"]): r["rows"] for r in stored_row_counts(spark, store).collect()}
-    assert got == newest_run_with_rows(spark, responses, channel_roster, company_roster)
+    assert got == newest_run_with_rows(spark, rows, channel_roster, company_roster)
     assert all(n == 7 for (rep, _), n in got.items() if rep in ("video_report", "company_followers_report"))
-    # the link tables, kept per touched bucket, equal the links of the whole state
-    for stored, derived in zip(store.read_links(spark), state_links(store.read_state(spark))):
-        derived = derived.drop(BUCKET)
-        assert stored.count() > 0
-        assert stored.exceptAll(derived).count() == 0 and derived.exceptAll(stored).count() == 0
-    assert no_staged_copies(root)
+
+
+# made-up runs: the newer one has 20 followers until its last attempt fails
+OLDER = dt.datetime(2026, 1, 1, 2)
+FOLLOWERS = [
+    [resp("linkedin", "company", "7", {"localizedName": "A"}, ts=OLDER), resp("linkedin", "company_followers", "7", {"followerCount": 10}, ts=OLDER)],
+    [resp("linkedin", "company", "7", {"localizedName": "A"}), resp("linkedin", "company_followers", "7", {"followerCount": 20})],
+    [resp("linkedin", "company_followers", "7", "error", attempt=1, status=500)],
+]
+
+
+@pytest.mark.parametrize(("buckets", "order"), [(4, "abc"), (1, "a b c"), (64, "b c a"), (4, "b c b a")])
+def test_refresh_does_not_depend_on_batches(spark, monkeypatch, buckets, order):
+    monkeypatch.setattr(log, "MERGE_BATCHES", 2)
+    channels = table(spark, "channel_roster", [])
+    companies = table(spark, "company_roster", [(1, "A", None, "7", None, None)])
+    store = RefreshStore(tempfile.mkdtemp(prefix="refresh-"), buckets)
+    for number, parts in enumerate(order.split()):
+        rows = responses(spark, [row for part in parts for row in FOLLOWERS["abc".index(part)]])
+        for _ in range(1 + (number == 1)):  # one batch is repeated, as after a failure
+            refresh_batch(store, rows, number, channels, companies)
+    got = store.read_report(spark, REPORTS[2]).collect()
+    assert len(got) == 7 and {r["followers"] for r in got} == {10}
+
+
+def test_small_batch_writes_little(spark, landed, sf_tiny):
+    all_rows, _ = landed
+    store = DecodeStore(tempfile.mkdtemp(prefix="decode-"), buckets=4)
+    store.merge(all_rows, 0)
+    before = folder_size(spark, store.root)
+    store.merge(all_rows.limit(20), 1)
+    assert folder_size(spark, store.root) - before < before / 2
