@@ -30,7 +30,7 @@ SKETCH = 64
 # chance that a pair at the limit shares too little of its sketches to be compared
 MISSED = 1e-7
 # longer lists are compared block by block
-BLOCK = 512
+BLOCK = 1024
 _SIGN = np.uint64(1 << 63)
 _SET = ["key1", "key2", "n_shingles"]
 
@@ -108,9 +108,10 @@ def _overlap(lists: pa.Array) -> np.ndarray:
     row, several = np.repeat(np.arange(count), sizes), uses[column] > 1
     row, column = row[several], (np.cumsum(uses > 1) - 1)[column[several]]
     shared = np.zeros((count, count), np.float32)
-    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
+    width = int(column.max(initial=-1)) + 1
+    for low in range(0, width, 4096):
         part = (column >= low) & (column < low + 4096)
-        matrix = np.zeros((count, 4096), np.float32)
+        matrix = np.zeros((count, min(width - low, 4096)), np.float32)
         matrix[row[part], column[part] - low] = 1
         shared += matrix @ matrix.T
     return shared
@@ -186,8 +187,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     def whole_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of nodes, from their texts."""
-        keys = staged(nodes.join(wanted.distinct(), "node", "left_semi").select("node", "doc_id", *_SET), "compared-nodes")
-        texts = docs.join(keys.select("doc_id").distinct(), "doc_id", "left_semi")
+        keys = nodes.join(wanted.distinct(), "node", "left_semi").select("node", "doc_id", *_SET)
+        # written first: few ids then travel to the texts, not the texts to the ids
+        keys = staged(keys, "compared-nodes")
+        texts = docs.join(keys.select("doc_id"), "doc_id", "left_semi")
         return staged(_hashed_sets(texts, words, None).join(keys, ["doc_id", *_SET]).dropDuplicates(["node"]).select("node", "n_shingles", "hashes"), "compared-sets")
 
     lists = rarest.select("node", F.posexplode("values").alias("at", "value"), "values")
