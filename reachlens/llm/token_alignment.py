@@ -5,8 +5,8 @@ the text is cut into groups: a cut near the middle is looked up by bisection and
 are cut in the same way, until an interval holds no shared end.  How often two ids overlap is
 counted over all texts, so that every link can be told from a chance one.
 
-Texts are worked on in blocks of a few megabytes.  A block keeps its ids packed, and of all
-counts it fetches those of its own pairs of ids, so no table of pairs is ever broadcast.
+Texts are worked on in blocks of a few megabytes, in which every distinct word is aligned once.
+Of all counts a block fetches those of its own pairs of ids, so no table of pairs is broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +27,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reachlens.llm.common import documents, staged
-from reachlens.llm.fingerprints import stretches, text_buffer
-from reachlens.llm.ragged import spread
-
-# bytes of text in a block, and of text that is tokenized at once
-_BLOCK, _BATCH = 3 << 20, 1 << 18
-_PACKED = ["a", "b", "cut_a", "cut_b"]
-_BLOCKS = "block long, doc_id array<long>, n_a array<int>, n_b array<int>, " + ", ".join(f"{c} binary" for c in _PACKED)
+from reachlens.llm.fingerprints import stretches, text_buffer, word_hashes
+from reachlens.llm.ragged import WordIds, spread
+
+_SPACE = ord(" ")
+# bytes of text in a block
+_BLOCK = 4 << 20
+_PACKED = ["n_words", "words", "n_a", "n_b", "a", "b", "cut_a", "cut_b"]
+_BLOCKS = "block long, doc_id array<long>, " + ", ".join(f"{c} binary" for c in _PACKED)
 _BLOCKS += ", pairs array<long>, links array<long>"
 
 
@@ -97,94 +97,129 @@ def shared_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarra
     return shared
 
 
-def _overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of both sides that lie over each stretch between two ends."""
-    ends = np.union1d(ends_a, ends_b)
-    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+def _pairs(sizes: list[np.ndarray], ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of ids of all tokens that overlap, word by word, and their number per word.
+
+    Every stretch between two ends lies in one token of each side."""
+    ends = [np.cumsum(s[x]) for s, x in zip(sizes, ids, strict=True)]
+    all_ends = np.union1d(*ends)
+    a, b = (np.searchsorted(x, all_ends) for x in ends)
+    return ids[0][a].astype(np.int64) * len(sizes[1]) + ids[1][b], np.diff(np.searchsorted(a, np.append(0, np.cumsum(counts[0]))))
 
 
 class _Aligner:
+    """Ids of stretches of text that start with a space, each distinct one encoded once."""
+
     def __init__(self, tokenizers: Tokenizers):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._a = Tokenizer.from_str(tokenizers.a)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_proto=tokenizers.b)
-        self._bytes = [pa.array(x, pa.large_binary()) for x in (tokenizers.bytes_a, tokenizers.bytes_b)]
-        self._sizes = [np.array(list(map(len, x))) for x in (tokenizers.bytes_a, tokenizers.bytes_b)]
-
-    def _encode(self, texts: list[str]) -> list[list[list[int]]]:
-        a = self._a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
-        return [[x.ids for x in a], self._b.encode(texts, num_threads=1)]
-
-    def ids(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both tokenizers and their number per text; none where either changes a text."""
-        sides = self._encode(texts)
-        whole = [f" {t}".encode() if t else b"" for t in texts]
-        good = np.array([bool(t) for t in texts])
-        arrays = []
-        for ids, table in zip(sides, self._bytes, strict=True):
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
-            data, offsets = text_buffer(table.take(pa.array(flat)))
-            bounds = offsets[np.append(0, np.cumsum(counts))].tolist()
-            view = memoryview(data)
-            good &= [view[x:y] == t for x, y, t in zip(bounds[:-1], bounds[1:], whole, strict=True)]
-            arrays.append((flat, counts))
-        return [(flat[np.repeat(good, counts)], np.where(good, counts, 0)) for flat, counts in arrays]
-
-    def align(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-        """Which tokens of each side end a group, and the pairs of ids over each stretch."""
-        ends = [np.cumsum(sizes[x]) for sizes, x in zip(self._sizes, ids, strict=True)]
-        last = np.cumsum(counts[0])
-        first = last - counts[0]
-        filled = last > first
-        cut_a = shared_ends(ends[0], ends[1], first[filled], last[filled] - 1) if filled.any() else np.zeros(0, bool)
-        cut_a[last[filled] - 1] = True
-        cut_b = np.zeros(len(ends[1]), bool)
-        cut_b[np.searchsorted(ends[1], ends[0][cut_a])] = True
-        a, b = _overlaps(*ends)
-        return [cut_a, cut_b], ids[0][a].astype(np.int64) * len(self._sizes[1]) + ids[1][b]
+        a = Tokenizer.from_str(tokenizers.a)
+        a.encode_special_tokens = True
+        b = SentencePieceProcessor(model_proto=tokenizers.b)
+        self.sizes = [np.array(list(map(len, x))) for x in (tokenizers.bytes_a, tokenizers.bytes_b)]
+
+        def whole(words: list[bytes], ids: list[list[int]], table: list[bytes]) -> list[list[int]]:
+            # what isn't given back gets no ids
+            return [i if b"".join([table[x] for x in i]) == word else [] for word, i in zip(words, ids, strict=True)]
+
+        def encode_a(words: list[bytes]) -> list[list[int]]:
+            found = a.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            return whole(words, [x.ids for x in found], tokenizers.bytes_a)
+
+        def encode_b(words: list[bytes]) -> list[list[int]]:
+            return whole(words, b.encode([w[1:].decode() for w in words], num_threads=1), tokenizers.bytes_b)
+
+        self._words = WordIds(encode_a), WordIds(encode_b)
+
+    def ids(self, *words: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of both tokenizers and their number per word; none where either changes a word."""
+        ids, counts = zip(*[side.encode(*words) for side in self._words], strict=True)
+        good = (counts[0] > 0) & (counts[1] > 0)
+        return [x[np.repeat(good, n)] for x, n in zip(ids, counts, strict=True)], [np.where(good, n, 0) for n in counts]
+
+    def group_ends(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
+        """Which tokens of each side end a group."""
+        a, b = (np.cumsum(sizes[x]) for sizes, x in zip(self.sizes, ids, strict=True))
+        last = np.cumsum(counts[0])[counts[0] > 0]
+        cut_a = shared_ends(a, b, last - counts[0][counts[0] > 0], last - 1)
+        cut_a[last - 1] = True
+        cut_b = np.zeros(len(b), bool)
+        cut_b[np.searchsorted(b, a[cut_a])] = True
+        return [cut_a, cut_b]
+
+
+def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words with the spaces before them, which both tokenizers encode independently.
+
+    Text is cut before a space that follows a visible ASCII sign or a Latin letter with an
+    accent: other bytes may end a white space character, which would belong to the next word."""
+    before = data[:-1]
+    visible = (before > _SPACE) & (before < 0x7F)
+    visible[1:] |= data[:-2] == 0xC3
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (data[1:] == _SPACE) & visible
+    filled = np.diff(offsets) > 0
+    # a space alone at the end stays with the word before it
+    begins[offsets[1:][filled] - 1] = False
+    begins[offsets[:-1][filled]] = True
+    starts = np.flatnonzero(begins)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    hashes = np.zeros(len(starts), np.uint64)
+    # stretch by stretch, as running sums take many times the room of the text
+    for first, last, low, high in stretches(np.append(starts, len(data)), overlap=None):
+        hashes[first:last] = word_hashes(data[low:high], starts[first:last] - low, ends[first:last] - low)
+    return starts, ends, hashes
 
 
 def _pack(values: np.ndarray) -> bytes:
-    # equal bytes of neighbouring ids side by side pack better
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    # equal bytes of neighbouring numbers side by side pack better
+    values = values.astype(np.int32)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
+    return np.ascontiguousarray(data.reshape(4, -1).T).view(np.int32).ravel().astype(np.int64)
 
 
 def _blocks(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """Blocks of texts with the ids and group ends of both tokenizers, and how many links
-    each pair of ids has in the block."""
+    """Blocks of texts: their distinct words with the ids and group ends of both tokenizers,
+    the words of every text, and how many links each pair of ids has in the block."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _Aligner(tokenizers), TaskContext.get().partitionId() << 32
         for batch in batches:
-            _, offsets = text_buffer(batch.column("text"))
-            for first, last, _, _ in stretches(offsets, _BLOCK, None):
-                part = batch.slice(first, last - first)
-                found = []
-                for low, high, _, _ in stretches(offsets[first : last + 1] - offsets[first], _BATCH, None):
-                    texts = part.column("text").slice(low, high - low).to_pylist()
-                    found.append(aligner.ids([t or "" for t in texts]))
-                ids, counts = ([np.concatenate([f[side][i] for f in found]) for side in (0, 1)] for i in (0, 1))
-                cuts, links = aligner.align(ids, counts)
-                pairs, times = np.unique(links, return_counts=True)
-                packed = [*map(_pack, ids), *(zstandard.compress(np.packbits(c).tobytes(), 1) for c in cuts)]
-                row = [number, part.column("doc_id"), *(c.astype(np.int32) for c in counts), *packed, pairs, times]
-                yield pa.RecordBatch.from_arrays([pa.array([x]) if not isinstance(x, pa.Array) else _one(x) for x in row], schema)
+            whole, bounds = text_buffer(batch.column("text"))
+            for first, last, low, high in stretches(bounds, _BLOCK, None):
+                offsets = bounds[first : last + 1] - low
+                filled = offsets[:-1][np.diff(offsets) > 0]
+                data = np.insert(whole[low:high], filled, _SPACE)
+                offsets = offsets + np.searchsorted(filled, offsets, "left")
+                starts, ends, hashes = _split(data, offsets)
+                _, at, word = np.unique(hashes, return_index=True, return_inverse=True)
+                ids, counts = aligner.ids(data, starts[at], ends[at], hashes[at])
+                cuts = aligner.group_ends(ids, counts)
+
+                n_words = np.diff(np.searchsorted(starts, offsets))
+                text = np.repeat(np.arange(len(n_words)), n_words)
+                good = np.bincount(text, counts[0][word] == 0, len(n_words)) == 0
+                word, n_words = word[good[text]], np.where(good, n_words, 0)
+                pairs, n_links = _pairs(aligner.sizes, ids, counts)
+                pairs, pair = np.unique(pairs, return_inverse=True)
+                links = np.bincount(pair, np.repeat(np.bincount(word, minlength=len(at)), n_links), len(pairs)).astype(np.int64)
+                packed = [_pack(x) for x in (n_words, word, *counts, *ids, *cuts)]
+                row = [pa.array([number]), _one(batch.column("doc_id").slice(first, last - first)), *[pa.array([x]) for x in packed]]
+                yield pa.RecordBatch.from_arrays([*row, _one(pa.array(pairs[links > 0])), _one(pa.array(links[links > 0]))], schema)
                 number += 1
 
-    def _one(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
     schema = [field.split()[0] for field in _BLOCKS.split(", ")]
     return docs.mapInArrow(apply, _BLOCKS)
 
 
+def _one(values: pa.Array) -> pa.Array:
+    """A column of one row that holds the values as a list."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _labels(size: int) -> list[bytes]:
     """Every id as text, followed by each of the three signs that may come after it."""
     return [f"{i}{sign}".encode() for sign in ",|;" for i in range(size)]
@@ -217,7 +252,7 @@ def align_tokens(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     joined = blocks.drop("links").join(fetched, "block", "left")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = [pa.array(_labels(size), pa.large_binary()) for size in (size_a, size_b)]
+        labels = pa.array(_labels(size_a) + _labels(size_b), pa.large_binary())
         sizes = [np.array(list(map(len, x))) for x in (tokenizers.bytes_a, tokenizers.bytes_b)]
         for batch in batches:
             for i in range(len(batch)):
@@ -228,42 +263,41 @@ def align_tokens(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     return joined.mapInArrow(describe, schema)
 
 
-def _describe(row: dict[str, pa.Scalar], sizes: list[np.ndarray], labels: list[pa.Array]) -> pa.RecordBatch:
+def _describe(row: dict[str, pa.Scalar], sizes: list[np.ndarray], labels: pa.Array) -> pa.RecordBatch:
     """The documents of one block."""
-    values = lambda name: row[name].values.to_numpy(zero_copy_only=False) if row[name].is_valid else np.zeros(0, np.int64)
-    counts = [values("n_a").astype(np.int64), values("n_b").astype(np.int64)]
-    ids = [_unpack(row[name].as_py(), np.int32) for name in ("a", "b")]
-    cuts = [np.unpackbits(np.frombuffer(zstandard.decompress(row[name].as_py()), np.uint8), count=len(x)).astype(bool) for name, x in zip(("cut_a", "cut_b"), ids, strict=True)]
-    bounds = [np.append(0, np.cumsum(c)) for c in counts]
+    n_words, word, *counts, a, b, cut_a, cut_b = (_unpack(row[name]) for name in _PACKED)
+    known = [row[name].values.to_numpy(zero_copy_only=False).astype(np.int64) if row[name].is_valid else np.zeros(0, np.int64) for name in ("pairs", "best", "n")]
+    ids, cuts = [a, b], [cut_a > 0, cut_b > 0]
+    pairs, n_links = _pairs(sizes, ids, counts)
+    # pairs of words that only stand in texts without tokens aren't known, nor needed
+    at = np.minimum(np.searchsorted(known[0], pairs), max(0, len(known[0]) - 1))
 
-    def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0, np.cumsum(values))[bounds])
+    def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(counts))])
 
-    a, b = _overlaps(*[np.cumsum(s[x]) for s, x in zip(sizes, ids, strict=True)])
-    at = np.searchsorted(values("pairs"), ids[0][a].astype(np.int64) * len(sizes[1]) + ids[1][b])
-    links = np.searchsorted(a, bounds[0])
-    known = [per_text(values(name)[at].astype(np.int64), links) for name in ("best", "n")]
+    measures = [*counts, sums(cuts[0], counts[0]), n_links]
+    measures += [sums(values[at] if len(values) else np.zeros(len(at), np.int64), n_links) for values in known[1:]]
 
     # ids of A and B by turns, group by group
-    ends = [np.flatnonzero(c) + 1 for c in cuts]
-    lengths = [np.diff(e, prepend=0) for e in ends]
+    lengths = [np.diff(np.flatnonzero(c) + 1, prepend=0) for c in cuts]
     starts = np.cumsum(lengths[0] + lengths[1]) - lengths[0] - lengths[1]
-    order = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+    order = np.zeros(len(a) + len(b), np.int64)
     for side, start in enumerate((starts, starts + lengths[0])):
-        sign = np.where(cuts[side], side + 1, 0)
-        label = sign * len(sizes[side]) + ids[side]
+        label = np.where(cuts[side], side + 1, 0) * len(sizes[side]) + ids[side]
         order[spread(start, lengths[side])] = label + (3 * len(sizes[0]) if side else 0)
-    data, offsets = text_buffer(pa.concat_arrays(labels).take(pa.array(order)))
-    texts = offsets[bounds[0] + bounds[1]]
+    data, offsets = text_buffer(labels.take(pa.array(order)))
+    offsets = offsets[np.append(0, np.cumsum(counts[0] + counts[1]))]
+    data, offsets = text_buffer(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).take(pa.array(word)))
+    texts = offsets[np.append(0, np.cumsum(n_words))]
     # the sign after a text's last id goes
     filled = np.diff(texts) > 0
     keep = np.ones(len(data), bool)
     keep[texts[1:][filled] - 1] = False
     texts = texts - np.append(0, np.cumsum(filled))
     groups = pa.LargeStringArray.from_buffers(len(filled), pa.py_buffer(texts.astype(np.int64)), pa.py_buffer(data[keep]))
-    columns = [*counts, per_text(cuts[0], bounds[0]), np.diff(links), *known]
+    columns = [pa.array(sums(m[word], n_words)) for m in measures]
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    return pa.RecordBatch.from_arrays([row["doc_id"].values, *map(pa.array, columns), groups.cast(pa.string())], names)
+    return pa.RecordBatch.from_arrays([row["doc_id"].values, *columns, groups.cast(pa.string())], names)
 
 
 def tokenizer_alignment(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
