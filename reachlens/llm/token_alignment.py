@@ -31,8 +31,8 @@ from reachlens.llm.fingerprints import stretches, text_buffer, word_hashes
 from reachlens.llm.ragged import WordIds, spread
 
 _SPACE = ord(" ")
-# bytes of text in a block
-_BLOCK = 4 << 20
+# bytes of text in a block, and words that are encoded at once
+_BLOCK, _BATCH = 2 << 20, 4096
 _PACKED = ["n_words", "words", "n_a", "n_b", "a", "b", "cut_a", "cut_b"]
 _BLOCKS = "block long, doc_id array<long>, " + ", ".join(f"{c} binary" for c in _PACKED)
 _BLOCKS += ", pairs array<long>, links array<long>"
@@ -122,8 +122,11 @@ class _Aligner:
             return [i if b"".join([table[x] for x in i]) == word else [] for word, i in zip(words, ids, strict=True)]
 
         def encode_a(words: list[bytes]) -> list[list[int]]:
-            found = a.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return whole(words, [x.ids for x in found], tokenizers.bytes_a)
+            ids = []
+            for at in range(0, len(words), _BATCH):  # an encoding takes many times the room of its ids
+                found = a.encode_batch_fast([w.decode() for w in words[at : at + _BATCH]], add_special_tokens=False)
+                ids += [x.ids for x in found]
+            return whole(words, ids, tokenizers.bytes_a)
 
         def encode_b(words: list[bytes]) -> list[list[int]]:
             return whole(words, b.encode([w[1:].decode() for w in words], num_threads=1), tokenizers.bytes_b)
