@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-# words a worker remembers between batches; past it the memory starts anew
-REMEMBERED = 2_000_000
+# bytes of words and ids a worker remembers between batches; past it the memory starts anew
+REMEMBERED = 24 << 20
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ class WordIds:
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All words' ids in order, and the number of ids of each word."""
-        if len(self._keys) > REMEMBERED:
+        if 32 * len(self._keys) + 4 * len(self._ids) > REMEMBERED:
             self._clear()
         keys, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         if not len(keys):
