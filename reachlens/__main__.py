@@ -1,6 +1,8 @@
 """Command line: publish reports or run the streaming jobs.
 
     python -m reachlens publish <name|all> <input_dir> <output_dir>
+    python -m reachlens refresh-reports <input_dir> <output_dir>
+    python -m reachlens import-sheets <folder of CSV exports> <input_dir>
     python -m reachlens decode-stream <input_dir> <state_dir>
     python -m reachlens refresh <input_dir> <state_dir>
 
@@ -36,6 +38,18 @@ def main(argv: list[str]) -> int:
         for n in names:
             print(n, publish(spark, n, base_dir, out_dir))
         return 0
+    if command == "refresh-reports":
+        from reachlens.plans.reports import refresh_reports
+
+        outcomes = refresh_reports(spark, argv[1], argv[2])
+        for name, outcome in outcomes.items():
+            print(name, outcome)
+        return int("failed" in outcomes.values())
+    if command == "import-sheets":
+        from reachlens.sources.sheets import import_sheets
+
+        import_sheets(spark, argv[1], argv[2])
+        return 0
     if command in ("decode-stream", "refresh"):
         from reachlens.sources.tables import read_table
         from reachlens.streaming.decode import run_decode_stream, stream_path
