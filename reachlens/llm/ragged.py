@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-# bytes of words and ids a worker remembers between batches; past it the memory starts anew
+# bytes of words and ids remembered between batches; past it the memory starts anew
 REMEMBERED = 24 << 20
 
 
@@ -19,8 +19,8 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class WordIds:
     """Ids of words by the words' fingerprints, each distinct word encoded once."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], remembered: int = REMEMBERED):
+        self._encode, self._remembered = encode, remembered
         self._clear()
 
     def _clear(self) -> None:
@@ -41,7 +41,7 @@ class WordIds:
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All words' ids in order, and the number of ids of each word."""
-        if 32 * len(self._keys) + 4 * len(self._ids) > REMEMBERED:
+        if 32 * len(self._keys) + 4 * len(self._ids) > self._remembered:
             self._clear()
         keys, first, word = np.unique(hashes, return_index=True, return_inverse=True)
         if not len(keys):

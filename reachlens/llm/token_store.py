@@ -26,6 +26,8 @@ from reachlens.llm.ragged import WordIds
 END = 2
 SEGMENT = 4_000_000
 _SLICE = 4 << 20
+# bytes of words and ids remembered between batches
+_REMEMBERED = 88 << 20
 
 _SEGMENTS = pa.schema(
     [("part", pa.int32()), ("number", pa.int32()), ("n_tokens", pa.int64())]
@@ -69,7 +71,7 @@ class _Encoder:
     def __init__(self, tokenizer: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._end = Tokenizer.from_str(tokenizer), end
-        self._words = WordIds(self._encode)
+        self._words = WordIds(self._encode, _REMEMBERED)
 
     def _encode(self, words: list[bytes]) -> list[list[int]]:
         # lower-case ASCII letters pass the tokenizer's text preparation unchanged
