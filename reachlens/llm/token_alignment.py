@@ -102,7 +102,9 @@ def _pairs(sizes: list[np.ndarray], ids: list[np.ndarray], counts: list[np.ndarr
 
     Every stretch between two ends lies in one token of each side."""
     ends = [np.cumsum(s[x]) for s, x in zip(sizes, ids, strict=True)]
-    all_ends = np.union1d(*ends)
+    # both are sorted already, which a stable sort makes use of
+    all_ends = np.sort(np.concatenate(ends), kind="stable")
+    all_ends = all_ends[np.diff(all_ends, prepend=-1) > 0]
     a, b = (np.searchsorted(x, all_ends) for x in ends)
     return ids[0][a].astype(np.int64) * len(sizes[1]) + ids[1][b], np.diff(np.searchsorted(a, np.append(0, np.cumsum(counts[0]))))
 
