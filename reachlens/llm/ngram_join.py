@@ -3,10 +3,9 @@
 Two sets of Jaccard similarity t or more share a token among the first
 ``n - ceil(t n) + 1`` of each, whatever order all sets are sorted in.  Candidates come from
 the first order, which puts tokens of frequent passages last.  They must also pass the
-size bound and a bound from token counts by bucket before whole sets are fetched.  Pairs
-then pass the prefix filters of two further orders before their sets are intersected;
-groups with many candidates are compared without those.  Documents with equal sets are one
-node of the join.
+size bound and a bound from token counts by bucket before their texts are fetched, and the
+prefix filters of two further orders before whole sets are intersected.  Documents with
+equal sets are one node of the join.
 """
 
 from __future__ import annotations
@@ -159,8 +158,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
 
 
 def _candidates(like: Likeness):
-    """Pairs of a token's documents that pass the size and bucket bounds; a group with many
-    such pairs gives its documents instead (``b`` null), to be compared together."""
+    """Pairs of a token's documents that pass the size and bucket bounds; a group with more
+    such pairs than documents gives its documents instead (``b`` null), to be compared together."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in _groups(batches):
@@ -182,8 +181,8 @@ def _candidates(like: Likeness):
                     close = like.reached(np.minimum(shared, np.minimum(n[x], n[y])), n[x], n[y])
                     found.append(np.column_stack([x[close], y[close]]))
             pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-            size = np.bincount(group)
-            dense = np.bincount(group[pairs[:, 0]], minlength=len(size)) > 4 * size
+            size = np.bincount(group[np.unique(pairs)], minlength=group[-1] + 1)
+            dense = np.bincount(group[pairs[:, 0]], minlength=len(size)) > size
             member = np.unique(pairs[dense[group[pairs[:, 0]]]])
             least = np.full(len(size), np.iinfo(np.int64).max)
             np.minimum.at(least, group[member], doc[member])
@@ -197,35 +196,89 @@ def _candidates(like: Likeness):
     return apply
 
 
-def _whole_sets(like: Likeness):
-    """Per document: its set, in order of fingerprint."""
+def _whole_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of all texts of a column, ascending within each, and their bounds."""
+    parts = [(shingles, np.diff(bounds)) for _, shingles, bounds in shingle_sets(column, words)]
+    sizes = np.concatenate([np.zeros(1, np.int64), *(size for _, size in parts)])
+    return np.concatenate([np.zeros(0, np.uint64), *(shingles for shingles, _ in parts)]), np.cumsum(sizes)
+
+
+def _shared(sides: list[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+    """How many tokens both sides of each pair hold; a side is its pairs' numbers and tokens."""
+    pair, token = (np.concatenate(x) for x in zip(*sides))
+    order = np.lexsort((token, pair))
+    pair, token = pair[order], token[order]
+    return np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (token[1:] == token[:-1])], minlength=count)
+
+
+def _links(like: Likeness):
+    """Those of the pairs (a, b) that are similar, from their texts.
+
+    A pair must share prefix tokens under two more orders, by fingerprint upwards and
+    downwards, before its whole sets are intersected."""
+
+    def similar(text_a: pa.Array, text_b: pa.Array) -> np.ndarray:
+        sides, sizes, count = [], [], len(text_a)
+        for column in (text_a, text_b):
+            tokens, bounds = _whole_sets(column, like.words)
+            size = np.diff(bounds)
+            pair = np.repeat(np.arange(count), size)
+            sides.append((pair, tokens, np.arange(len(tokens)) - bounds[:-1][pair], like.prefix(size)[pair], size[pair]))
+            sizes.append(size)
+        upwards = _shared([(p[at < first], t[at < first]) for p, t, at, first, _ in sides], count)
+        downwards = _shared([(p[at >= n - first], t[at >= n - first]) for p, t, at, first, n in sides], count)
+        left = (upwards > 0) & (downwards > 0)
+        shared = _shared([(p[left[p]], t[left[p]]) for p, t, *_ in sides], count)
+        return left & like.reached(shared, *sizes)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, shingles, bounds in shingle_sets(batch.column("text"), like.words):
-                columns = [batch.column("doc_id").slice(first, len(bounds) - 1), _lists(shingles, bounds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles"])
+            a, b = batch.column("text_a"), batch.column("text_b")
+            for first, last, _, _ in stretches(text_buffer(a)[1] + text_buffer(b)[1], overlap=None):
+                part = batch.slice(first, last - first)
+                yield part.select(["a", "b"]).filter(pa.array(similar(part.column("text_a"), part.column("text_b"))))
 
     return apply
 
 
+def _common(row: np.ndarray, tokens: np.ndarray, count: int) -> np.ndarray:
+    """How many of the ``tokens`` each two of ``count`` rows share."""
+    _, column, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+    several = uses[column] > 1
+    row, column = row[several], (np.cumsum(uses > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common, width = np.zeros((count, count), np.float32), int(column.max(initial=-1)) + 1
+    for low in range(0, width, 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        matrix = np.zeros((count, min(width - low, 4096)), np.float32)
+        matrix[row[part], column[part] - low] = 1
+        common += matrix @ matrix.T
+    return common
+
+
 def _links_within(like: Likeness):
-    """Links that connect the documents of one group as all its similar pairs do."""
+    """Links that connect the documents of one group as all its similar pairs do.
+
+    Only documents that share prefix tokens with another one under both further orders are
+    compared on their whole sets."""
 
     def apply(table: pa.Table) -> pa.Table:
         doc = table.column("doc_id").to_numpy()
-        lists = table.column("shingles").combine_chunks()
-        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-        _, column, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        row, shared = np.repeat(np.arange(len(doc)), sizes), uses[column] > 1
-        row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
-        common = np.zeros((len(doc), len(doc)), np.float32)
-        for low in range(0, int(column.max(initial=-1)) + 1, 4096):
-            part = (column >= low) & (column < low + 4096)
-            matrix = np.zeros((len(doc), 4096), np.float32)
-            matrix[row[part], column[part] - low] = 1
-            common += matrix @ matrix.T
-        alike = like.reached(common, sizes[:, None], sizes[None, :])
+        tokens, bounds = _whole_sets(table.column("text").combine_chunks(), like.words)
+        sizes = np.diff(bounds)
+        row = np.repeat(np.arange(len(doc)), sizes)
+        at, first = np.arange(len(row)) - bounds[:-1][row], like.prefix(sizes)[row]
+        near = np.ones((len(doc), len(doc)), bool)
+        for prefix in (at < first, at >= sizes[row] - first):
+            near &= _common(row[prefix], tokens[prefix], len(doc)) > 0
+        np.fill_diagonal(near, False)
+        kept = near.any(axis=1)
+        whole = kept[row]
+        number = np.cumsum(kept) - 1
+        doc, sizes, near = doc[kept], sizes[kept], near[kept][:, kept]
+        common = _common(number[row[whole]], tokens[whole], len(doc))
+        alike = near & like.reached(common, sizes[:, None], sizes[None, :])
         found, open_ = [], np.ones(len(doc), bool)
         while open_.any():
             front = np.flatnonzero(open_)[:1]
@@ -236,7 +289,7 @@ def _links_within(like: Likeness):
                 open_[new] = False
                 found.append(np.column_stack([np.full(len(new), doc[node]), doc[new]]))
                 front = np.append(front, new)
-        found = np.concatenate(found)
+        found = np.concatenate([np.zeros((0, 2), np.int64), *found])
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return apply
@@ -283,19 +336,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(dense.select("doc_id"))
     # written first: few ids then travel to the texts, not the texts to the ids
     needed = staged(needed.distinct(), "compared-documents")
-    compared = docs.join(needed, "doc_id").mapInArrow(_whole_sets(like), "doc_id long, shingles array<long>")
-    whole = staged(compared.dropDuplicates(["doc_id"]), "compared-sets")
-
-    a, b = (whole.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
-    prefix = lambda side: F.size(f"set_{side}") - F.ceil(F.size(f"set_{side}") * percent / 100).cast("int") + 1
-    # two more orders of the tokens: by fingerprint, upwards and downwards
-    upwards = F.arrays_overlap(*[F.slice(f"set_{side}", F.lit(1), prefix(side)) for side in "ab"])
-    downwards = F.arrays_overlap(*[F.slice(f"set_{side}", -prefix(side), prefix(side)) for side in "ab"])
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    alike = F.when(upwards & downwards, common * 100 >= union * percent)
-    links = pairs.join(a, "a").join(b, "b").filter(alike).select("a", "b")
-    within = _deal(dense, "leader").join(whole, "doc_id").groupBy("leader", "blocks").applyInArrow(_links_within(like), "a long, b long")
+    # texts travel, not sets: they take a fraction of the room
+    texts = staged(docs.join(needed, "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    links = pairs.mapInArrow(_links(like), "a long, b long")
+    within = _deal(dense, "leader").join(texts, "doc_id").groupBy("leader", "blocks").applyInArrow(_links_within(like), "a long, b long")
     components = connected_components(links.unionByName(within))
 
     joined = equal.join(components, equal["node"] == components["node"], "left")
