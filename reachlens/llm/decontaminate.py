@@ -4,12 +4,16 @@ If a passage of m characters stands in a text with at most e edits, at least
 m + 1 - q (e + 1) of its q-grams stand there too, all within e diagonals of each other.
 So the shared q-grams are counted in overlapping bands of diagonals, and only bands that
 reach the bound are aligned.
+
+Passages too short for that bound to tell anything are looked for word by word, unedited.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +27,49 @@ from reachlens.llm.ragged import spread
 
 GRAM = 12
 EDIT_RATE = 0.05
-# shorter passages are too common to prove a leak
+# shorter passages must stand in a text unedited, as whole words
 MIN_LETTERS = 30
+# passages of fewer words are everyday phrases, which prove no leak
+MIN_WORDS = 3
 # benchmark text that one pass over the documents carries to every task
 BLOCK_BYTES = 4 << 20
 
-_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _FILTER_BITS = np.uint64(64 - 22)
 
 
+@cache
+def _letters() -> np.ndarray:
+    """For every code point: whether it is a letter, a digit or an accent put on one."""
+    return np.array([chr(c).isalnum() or unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)])
+
+
+def letter_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to letters and digits."""
+    inside = _letters()[:128][np.minimum(data, 127)] & (data < 128)
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0).astype(np.int64) + (data[lead] >= 0xF0)
+    code = data[lead] & (0x7F >> size)
+    for step in (1, 2, 3):
+        more = np.flatnonzero(size > step)
+        code[more] = code[more] << 6 | data[np.minimum(lead[more] + step, len(data) - 1)] & 0x3F
+    kept = _letters()[np.minimum(code, 0x10FFFF)]
+    for step in range(4):
+        inside[np.minimum(lead[kept & (size > step)] + step, len(data) - 1)] = True
+    return inside
+
+
+def word_starts(kept: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each letter, given the letters' places and where texts start;
+    one more value stands for the end."""
+    starts = np.append(np.diff(kept, prepend=-2) > 1, True)
+    starts[bounds] = True
+    return starts
+
+
 @dataclass(frozen=True)
 class PassageIndex:
-    """Benchmark passages and their q-grams in order of fingerprint."""
+    """Benchmark passages and their q-grams in order of fingerprint, and the short passages:
+    by number of letters and fingerprint, each with its id, letters and word starts."""
 
     ids: np.ndarray
     letters: list[np.ndarray]
@@ -44,28 +79,35 @@ class PassageIndex:
     passage: np.ndarray
     place: np.ndarray
     maybe: np.ndarray
+    short: dict[int, dict[int, list[tuple[int, bytes, bytes]]]]
 
 
 def index_passages(rows: list[tuple[int, str | None]]) -> PassageIndex | None:
-    """Index passages by (id, text); those under ``MIN_LETTERS`` letters and digits are left out."""
-    ids, letters = [], []
+    """Index passages by (id, text); those of fewer than ``MIN_WORDS`` words are left out."""
+    ids, letters, short = [], [], {}
     for item, text in rows:
         data = text_buffer(pc.utf8_lower(pa.array([text or ""])))[0]
-        data = data[_LETTER[data]]
-        if item is not None and len(data) >= MIN_LETTERS:
+        kept = np.flatnonzero(letter_bytes(data))
+        data, starts = data[kept], word_starts(kept, np.zeros(1, np.int64))
+        if item is None or starts[:-1].sum() < MIN_WORDS:
+            continue
+        if len(data) >= MIN_LETTERS:
             ids.append(item)
             letters.append(data)
-    if not ids:
+        else:
+            key = int(SPANS.plain_grams(SPANS.sums(data), len(data))[0])
+            short.setdefault(len(data), {}).setdefault(key, []).append((item, data.tobytes(), starts.tobytes()))
+    if not ids and not short:
         return None
-    sizes = np.array(list(map(len, letters)))
+    sizes = np.array(list(map(len, letters)), np.int64)
     edits = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - GRAM) // GRAM)
-    keys = np.concatenate([SPANS.plain_grams(SPANS.sums(x), GRAM) for x in letters])
+    keys = np.concatenate([np.zeros(0, np.uint64), *(SPANS.plain_grams(SPANS.sums(x), GRAM) for x in letters)])
     counts = sizes - GRAM + 1
     order = np.argsort(keys)
     maybe = np.zeros(1 << 22, bool)
     maybe[(keys >> _FILTER_BITS).astype(np.int64)] = True
     passage, place = np.repeat(np.arange(len(ids)), counts), spread(np.zeros(len(ids), np.int64), counts)
-    return PassageIndex(np.array(ids, np.int64), letters, edits, sizes + 1 - GRAM * (edits + 1), keys[order], passage[order], place[order], maybe)
+    return PassageIndex(np.array(ids, np.int64), letters, edits, sizes + 1 - GRAM * (edits + 1), keys[order], passage[order], place[order], maybe, short)
 
 
 def align(passage: np.ndarray, text: np.ndarray, starts: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +126,20 @@ def align(passage: np.ndarray, text: np.ndarray, starts: np.ndarray, band: int)
     return cost[np.arange(len(starts)), best], starts + best + len(passage)
 
 
+def _short_passages(index: PassageIndex, letters: np.ndarray, sums: np.ndarray, kept: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Short passages in texts: text, passage id, first letter and the end, once per text."""
+    starts, seen = word_starts(kept, bounds), set()
+    for size, passages in index.short.items():
+        grams = SPANS.plain_grams(sums, size)
+        for at in np.flatnonzero(np.isin(grams, np.fromiter(passages, np.uint64))).tolist():
+            text = int(np.searchsorted(bounds, at, "right")) - 1
+            here = letters[at : at + size].tobytes(), starts[at : at + size + 1].tobytes()
+            for item, *passage in passages[int(grams[at])]:
+                if tuple(passage) == here and at + size <= bounds[text + 1] and (text, item) not in seen:
+                    seen.add((text, item))
+                    yield text, item, at, at + size
+
+
 def find_passages(index: PassageIndex, column: pa.Array) -> tuple[np.ndarray, ...]:
     """Passages in texts: text, passage id, edits, and the bytes where the part begins (give
     or take the edits) and ends.  Each passage is given once per text, at its best place."""
@@ -91,10 +147,16 @@ def find_passages(index: PassageIndex, column: pa.Array) -> tuple[np.ndarray, ..
     found = [np.zeros((0, 5), np.int64)]
     for first, last, low, high in stretches(offsets, overlap=None):
         part = data[low:high]
-        kept = np.flatnonzero(_LETTER[part])
+        kept = np.flatnonzero(letter_bytes(part))
         letters = part[kept]
         bounds = np.searchsorted(kept, offsets[first : last + 1] - low)
-        grams = SPANS.plain_grams(SPANS.sums(letters), GRAM)
+        sums = SPANS.sums(letters)
+        for one, item, begin, stop in _short_passages(index, letters, sums, kept, bounds):
+            skipped = offsets[first + one] - low
+            found.append(np.array([[first + one, item, 0, kept[begin] - skipped, kept[stop - 1] + 1 - skipped]]))
+        if not len(index.ids):
+            continue
+        grams = SPANS.plain_grams(sums, GRAM)
         at = np.flatnonzero(index.maybe[(grams >> _FILTER_BITS).astype(np.int64)])
         left = np.searchsorted(index.keys, grams[at])
         count = np.searchsorted(index.keys, grams[at], "right") - left
@@ -145,7 +207,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in documents: ``doc_id, item_id, edits, begin, end`` (bytes).
 
     Case, white space and punctuation are ignored; up to 5 % of the other characters may be
-    edited.  Null and empty texts hold no passage.  A benchmark item repeated under one id is
+    edited.  Passages under ``MIN_LETTERS`` letters and digits must stand there unedited, as whole
+    words, and those under ``MIN_WORDS`` words aren't looked for.  Null and empty texts hold no passage.  A benchmark item repeated under one id is
     reported for each of its texts, and a repeated document for each of its rows."""
     schema = "doc_id long, item_id long, edits long, begin long, end long"
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -90,3 +90,13 @@ def maximal_passages(weights: list[float], start: int = 0) -> list[tuple[int, in
         return []
     before, after = maximal_passages(weights[:a], start), maximal_passages(weights[b + 1 :], start + b + 1)
     return [*before, (start + a, start + b, best), *after]
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits that turn the passage into some part of the text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (letter != other)))
+    return min(row)

@@ -160,6 +160,41 @@ def test_leaks_survive_edits_and_clean_texts_stay(spark, docs):
     assert decontaminate.drop_leaks(docs, benchmark).count() == docs.count()
 
 
+def test_leaks_match_full_alignment(spark):
+    draw = random.Random(5)
+    passages = ["".join(draw.choices("abcde", k=size)) for size in (30, 36, 47, 64, 90, 130)]
+    passages = [" ".join(p[i : i + 5] for i in range(0, len(p), 5)) for p in passages]
+    texts = []
+    for i in range(120):
+        own = list("".join(draw.choices("abcde ", k=60)) + passages[i % 6] + "".join(draw.choices("abcde ", k=draw.randrange(60))))
+        for _ in range(draw.randrange(9)):
+            own[draw.randrange(60, len(own))] = draw.choice(["", "a", "b", "cd", "\u2019"])
+        texts.append("".join(own))
+    plain = lambda text: "".join(c for c in text if c.isalnum())
+    want = set()
+    for item, passage in enumerate(map(plain, passages)):
+        budget = min(len(passage) // 20, len(passage) // 12 - 1)
+        want |= {(i, item, n) for i, text in enumerate(texts) if (n := brute.fewest_edits(passage, plain(text))) <= budget}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found.collect()} == want and len(want) > 30
+
+
+def test_short_and_typographic_leaks(spark):
+    quoted = "'Tis the \"best\" of times, 'tis the \"worst\" of times, said nobody's clever uncle"
+    curly = quoted.replace("'", "\u2019").replace('"', "\u201c")
+    texts = [f"x {curly} y", "Well: what is the CAPITAL\nof France", "somewhat is the capital of France?", "what is the capital of Frances",
+             "what is 22", "So what is 2 + 2?", "Paris", None, "", "c'est d\u00e9j\u00e0 vu \u2014 ici"]
+    items = [(1, quoted), (2, "What is the capital of France?"), (3, "What is 2+2?"), (4, "Paris"), (5, "D\u00e9j\u00e0 vu, ici!"), (6, None)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for chosen in (items, items[1:]):
+        found = decontaminate.find_leaks(docs, spark.createDataFrame(chosen, "item_id long, text string")).collect()
+        want = {(0, 1), (1, 2), (5, 3), (9, 5)} & {(d, i) for d in range(10) for i, _ in chosen}
+        assert {(r["doc_id"], r["item_id"]) for r in found} == want and all(r["edits"] == 0 for r in found)
+    place = next(r for r in found if r["doc_id"] == 1)
+    assert texts[1].encode()[place["begin"] : place["end"]].decode() == "what is the CAPITAL\nof France"
+
+
 def test_classifiers_learn_made_up_labels(spark, docs):
     """Insults and junk are invented here; half of the labelled rows is held out."""
     draw = random.Random(3)
