@@ -77,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn, sample: int = SAMPLE_PER_LABE
     # a dictionary needs many short examples: one piece, from anywhere in the text
     start = (F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXAMPLE_BYTES, F.lit(1))) + 1).cast("int")
     examples = texts.filter(~calibrate & (F.length("text") > 0)).select("label", F.substring("text", start, F.lit(EXAMPLE_BYTES)).alias("text"))
-    examples = examples.toPandas()
+    examples = examples.toPandas().sort_values("text")
     good, bad = (build_dictionary([t.encode() for t in examples["text"][examples["label"] == kind]]) for kind in (1, 0))
     model = QualityModel(good, bad)
 

@@ -17,17 +17,23 @@ def fold(folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> DataFrame:
     """Distinct texts with their ``label`` (0 or 1): up to ``size`` rows of each, drawn by hash.
 
+    Of equal texts the row of the smallest ``doc_id`` stands for all, so every run draws alike.
+
     The drawn ids are the only rows that are broadcast, so ``size`` bounds them."""
     known = labels.filter(learn & F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     parts = [known.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for value in (0, 1)]
     drawn = parts[0].unionByName(parts[1])
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"])
+    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    least = known.groupBy("text").agg(F.min(F.struct("doc_id", "label")).alias("row"))
+    return least.select("row.doc_id", "text", "row.label")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     """Weights of a logistic model, the constant first, by Newton's method.
 
     With one kind of label or none it gives that label's smoothed share to every text."""
+    order = np.lexsort((*features.T, labels))  # sums in one order are equal to the last bit
+    features, labels = features[order], labels[order]
     share = (labels.sum() + 1) / (len(labels) + 2)
     weights = np.zeros(features.shape[1] + 1)
     weights[0] = np.log(share / (1 - share))
