@@ -21,33 +21,48 @@ from reachlens.llm.substring_parse import remove_repeated_passages
 from reachlens.llm.toxicity import THRESHOLD, fit, score_toxicity
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The same rows, with names that can't clash with columns that an operator adds."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below the threshold."""
-    labels = spark.read.parquet(f"{input_dir}/labels.parquet")
-    scored = score_toxicity(docs, fit(docs, labels, fold(4) != 2))
-    return scored.filter(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    """Documents whose toxicity stays below the threshold.
+
+    Null and empty texts hold nothing toxic and stay; repeated rows share one decision."""
+    labels, rows = spark.read.parquet(f"{input_dir}/labels.parquet"), _apart(docs)
+    scored = score_toxicity(rows, fit(rows, labels, fold(4) != 2))
+    return scored.filter(F.col("toxicity") < THRESHOLD).select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, that of the smallest ``doc_id``.
+
+    Null and empty texts resemble nothing and stay, as do rows without a ``doc_id``."""
     return keep_one_of_similar(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; emptied ones go."""
-    cut = remove_repeated_passages(docs)
+    """Documents without the passages that an earlier one holds; emptied ones go.
+
+    Null and empty texts stay.  A column ``n_chars`` follows the text that is left."""
+    rows = _apart(docs)
+    cut = remove_repeated_passages(rows)
     left = cut.filter((F.col("n_removed") < F.col("n_words")) | (F.col("n_removed") == 0))
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        name = rows.columns[docs.columns.index("n_chars")]
+        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(name))
+        left = left.withColumn(name, length.cast(docs.schema["n_chars"].dataType))
+    return left.select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+    """Documents that hold no benchmark passage; null and empty texts hold none."""
     return drop_leaks(docs, spark.read.parquet(f"{input_dir}/benchmark.parquet"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Piece ids of the documents that are left."""
+    """Piece ids of the documents that are left; null and empty texts have none."""
     pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = encode_pieces(docs.select("doc_id", "text"), pieces)
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
