@@ -27,6 +27,21 @@ def publication_catalogue(publications: DataFrame) -> DataFrame:
     return papers.drop("own")
 
 
+def collaborations(papers: DataFrame) -> DataFrame:
+    """Pairs of researchers who stand on one paper of the catalogue together.
+
+    A paper counts once for each of its pairs, which its list of researchers bounds."""
+    others = F.filter("scholar_ids", lambda other: other > F.col("scholar_a"))
+    shared = papers.filter(F.size("scholar_ids") > 1).select("scholar_ids", F.explode("scholar_ids").alias("scholar_a"), "citations", "year")
+    pairs = shared.select("scholar_a", F.explode(others).alias("scholar_b"), "citations", "year")
+    return pairs.groupBy("scholar_a", "scholar_b").agg(
+        F.count(F.lit(1)).alias("papers"),
+        F.sum("citations").cast("bigint").alias("citations"),
+        F.min("year").cast("int").alias("first_year"),
+        F.max("year").cast("int").alias("last_year"),
+    )
+
+
 def segment_reach(channels: DataFrame, stats: DataFrame, researchers: DataFrame, publications: DataFrame) -> DataFrame:
     """Channels with their audience, and researchers with their publications, per segment.
 

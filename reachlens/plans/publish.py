@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators import articles, lookups
-from reachlens.plans import blog, budget, companies, dashboard, events, landing, service, social, youtube
+from reachlens.plans import blog, budget, companies, dashboard, events, landing, service, social, worksheets, youtube
 from reachlens.plans.landing import responses_table
 from reachlens.sources.sinks import replace_table, replace_table_or_csv, staging_scope
 from reachlens.sources.tables import read_table
@@ -120,12 +120,19 @@ def publish_lookup_rejects(spark: SparkSession, base_dir: str, out_dir: str) ->
     }
 
 
+def publish_researcher_report(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, bool]:
+    """The wide researcher report as a table and as the worksheet that people read."""
+    report, written = worksheets.publish_worksheet(spark, base_dir, out_dir)
+    return {"researcher_report": replace_table(report, _out(out_dir, "researcher_report")), worksheets.WORKSHEET: written}
+
+
 PUBLISHERS = {
     "decoded_responses": publish_decoded_responses,
     "video_report": publish_video_report,
     "article_report": publish_article_report,
     "company_followers_report": publish_company_followers_report,
     "event_report": publish_event_report,
+    "researcher_report": publish_researcher_report,
     "event_records": publish_event_records,
     "social_metrics": publish_social_metrics,
     "budget_report": publish_budget_report,

@@ -116,6 +116,11 @@ def publication_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue.publication_catalogue(_pubs(spark, base_dir))
 
 
+def researcher_collaborations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tracked researchers publish together, how often, and how often that is cited."""
+    return catalogue.collaborations(publication_catalogue(spark, base_dir))
+
+
 def segment_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reach of each segment: its channels' audience and its researchers' publications."""
     ids = scholar_roster_ids(read_table(spark, base_dir, "scholar_sheet"))

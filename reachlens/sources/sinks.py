@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,18 +71,29 @@ def replace_table(df: DataFrame, path: str, keep_old: bool = True) -> bool:
     in one step once it is complete, so a failure at any point leaves the old rows readable.
     Former versions stay until the store's retention rule removes them.  Returns True when
     the table got a new version."""
-    spark, path = df.sparkSession, path.rstrip("/")
+    spark = df.sparkSession
+
+    def write(folder: str) -> bool:
+        df.write.parquet(folder)
+        return not spark.read.schema(df.schema).parquet(folder).isEmpty()
+
+    return _add_version(spark, path, write, keep_old)
+
+
+def _add_version(spark: SparkSession, path: str, write: Callable[[str], bool], keep_old: bool) -> bool:
+    """Let ``write`` fill a new version folder; readers move to it unless it reports no rows
+    and the old ones are to be kept."""
+    path = path.rstrip("/")
     version = f"version-{uuid.uuid4().hex}"
-    written = False
+    switched = False
     try:
-        df.write.parquet(f"{path}/{version}")
-        new = spark.read.schema(df.schema).parquet(f"{path}/{version}")
-        if not (keep_old and new.isEmpty() and current_version(spark, path)):
+        has_rows = write(f"{path}/{version}")
+        if has_rows or not (keep_old and current_version(spark, path)):
             switch_version(spark, path, version)
-            written = True
-        return written
+            switched = True
+        return switched
     finally:
-        if not written:
+        if not switched:
             remove_folder(spark, f"{path}/{version}")
 
 
@@ -100,6 +112,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def replace_worksheet(df: DataFrame, path: str) -> bool:
+    """Store ``df`` as the new version of a CSV worksheet with a header row; an empty result
+    keeps the old worksheet.  ``current_version`` names the folder to open."""
+
+    def write(folder: str) -> bool:
+        write_csv(df, folder)
+        return not df.isEmpty()
+
+    return _add_version(df.sparkSession, path, write, keep_old=True)
+
+
 def replace_table_or_csv(df: DataFrame, path: str, csv_path: str) -> str:
     """Replace the stored table; when that write fails, write the same rows as CSV.
 

@@ -7,8 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reachlens.operators.audience import audience_history
-from reachlens.operators.catalogue import publication_catalogue, segment_reach
+from reachlens.operators.catalogue import collaborations, publication_catalogue, segment_reach
 from reachlens.operators.social import engagement_yearly
+from reachlens.plans.blog import article_report
+from reachlens.plans.history import measures, report_history, reports_by_quarter
+from reachlens.plans.youtube import video_report
 from tests.builders import resp, responses, table
 
 RUNS = [dt.datetime(2026, month, 1, 2) for month in (1, 4, 7, 10)]
@@ -67,6 +70,41 @@ def test_each_paper_is_listed_once(spark):
     ]
 
 
+def test_researchers_who_publish_together(spark):
+    listed = [(["a", "b", "c"], 2021, 5), (["B", "b"], 2022, 1), (["b", "c"], 2023, 7), (["a"], 2020, 100)]
+    made = spark.createDataFrame([("t", *row) for row in listed], "title string, scholar_ids array<string>, year int, citations long")
+    got = collaborations(made).orderBy("scholar_a", "scholar_b").collect()
+    assert [tuple(r) for r in got] == [
+        ("B", "b", 1, 1, 2022, 2022), ("a", "b", 1, 5, 2021, 2021), ("a", "c", 1, 5, 2021, 2021), ("b", "c", 2, 12, 2021, 2023)
+    ]
+    # blank titles are papers of their own, so nobody shares them
+    assert [tuple(r)[:3] for r in collaborations(publication_catalogue(papers(spark))).collect()] == [("s1", "s2", 1)]
+
+
+def test_reports_of_each_quarter(spark):
+    followers = lambda company, count, ts, **more: resp("linkedin", "company_followers", company, {"followerCount": count}, ts=ts, **more)
+    rows = [
+        followers("2", 70, RUNS[2]), followers("1", 10, RUNS[0]), followers("1", 30, RUNS[2]), followers("1", 30, RUNS[2]),
+        *[resp("linkedin", "company", company, {"localizedName": "made up"}, ts=RUNS[0]) for company in "12"],
+        resp("linkedin", "company_followers", "1", "error", status=403, ts=RUNS[3]),
+    ]
+    companies = table(spark, "company_roster", [(1, "x", None, " 1 ", None, None), (2, "y", None, "2", None, None)])
+    channels = table(spark, "channel_roster", [])
+    keep = lambda df, label: df
+    got = reports_by_quarter(channels, companies, responses(spark, rows).repartition(3), keep).filter("year = 'Totals' and metric = 'followers'")
+    found = sorted((RUNS.index(dt.datetime.combine(r["quarter"], dt.time(2))), r["entity_id"], r["value"]) for r in got.collect())
+    assert found == [(0, "1", 10), (2, "1", 30), (2, "2", 70), (3, "2", 70)]
+    assert reports_by_quarter(channels, companies, responses(spark, []), keep).count() == 0
+
+
+def test_last_quarter_equals_the_reports_of_today(spark, odd_dir):
+    history = report_history(spark, odd_dir)
+    last = history.filter(F.col("quarter") == history.agg(F.max("quarter")).first()[0])
+    for name, report in {"video_report": video_report, "article_report": article_report}.items():
+        want = sorted(map(tuple, measures(report(spark, odd_dir)).collect()))
+        assert want and sorted(tuple(r)[2:] for r in last.filter(F.col("report") == name).collect()) == want
+
+
 def test_segments_count_members_once(spark):
     channels = spark.createDataFrame([("A ", "c1"), ("a", "c1"), ("b", "c1"), (" ", "c2"), (None, "c3")], "segment string, channel_id string")
     stats = spark.createDataFrame([("c1", 10, 100, 3), ("c2", 1, 2, 0)], "channel_id string, subscribers long, views long, videos long")
