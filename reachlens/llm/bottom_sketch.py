@@ -31,6 +31,8 @@ SKETCH = 64
 MISSED = 1e-7
 # longer lists are compared block by block
 BLOCK = 1024
+# size in bits of the map that says which documents' texts are needed
+ID_BITS = 1 << 26
 _SIGN = np.uint64(1 << 63)
 _SET = ["key1", "key2", "n_shingles"]
 
@@ -157,6 +159,19 @@ def _links(percent: int):
     return apply
 
 
+def _may_be_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    The ids travel to the rows as a bit map of ``ID_BITS``, whatever their number: one bit per
+    hashed id, so with very many ids more of the other rows pass, but none is ever lost."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    maps = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    is_set = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8 + 1).cast("int"))) != 0
+    return docs.join(F.broadcast(maps), (F.bitmap_bucket_number(place) == F.col("part")) & is_set, "left_semi")
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Members of lists with several groups, each once for every pair of blocks it is in."""
     open_ = members.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
@@ -188,9 +203,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def whole_sets(wanted: DataFrame) -> DataFrame:
         """The whole sets of nodes, from their texts."""
         keys = nodes.join(wanted.distinct(), "node", "left_semi").select("node", "doc_id", *_SET)
-        # written first: few ids then travel to the texts, not the texts to the ids
+        # written first: the ids then travel to the texts, and only texts that are needed are shuffled
         keys = staged(keys, "compared-nodes")
-        texts = docs.join(keys.select("doc_id"), "doc_id", "left_semi")
+        texts = _may_be_among(docs, keys).join(keys.select("doc_id"), "doc_id", "left_semi")
         return staged(_hashed_sets(texts, words, None).join(keys, ["doc_id", *_SET]).dropDuplicates(["node"]).select("node", "n_shingles", "hashes"), "compared-sets")
 
     lists = rarest.select("node", F.posexplode("values").alias("at", "value"), "values")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachlens.llm import bottom_sketch
 from reachlens.llm.bottom_sketch import least_shared, near_duplicates
@@ -48,3 +49,13 @@ def test_repeated_ids_and_empty_tables(spark):
     assert got == [(1, 1, True), (2, 1, False), (2, 2, True)]
     assert near_duplicates(docs.limit(0)).count() == 0
     assert least_shared(80) in range(25, 35)
+
+
+def test_only_texts_that_are_needed_go_on_to_the_join(spark):
+    docs = spark.range(-50_000, 50_000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    wanted = docs.filter("doc_id % 50 = 0").select("doc_id")
+    passed = bottom_sketch._may_be_among(docs, wanted.unionByName(wanted))
+    assert passed.columns == docs.columns
+    assert passed.join(wanted, "doc_id").count() == wanted.count() == 2000
+    assert passed.count() < 2100
+    assert bottom_sketch._may_be_among(docs, wanted.limit(0)).count() == 0
