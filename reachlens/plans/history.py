@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators.articles import article_report
 from reachlens.operators.videos import video_report
 from reachlens.plans.companies import followers_report
 from reachlens.plans.landing import responses_table, stager
+from reachlens.sources.landing import final_by_quarter, standing
 from reachlens.sources.tables import read_table
 
+# what the three reports read of each source
+READ = {
+    "youtube": ["channel", "video_page", "video_stats"],
+    "medium": ["user_search", "user", "article_page", "article"],
+    "linkedin": ["company", "company_followers"],
+}
+
 
 def measures(report: DataFrame) -> DataFrame:
     """A yearly report in long form: one row per report row and measure that has a value."""
@@ -27,22 +36,27 @@ def reports_by_quarter(
     """The channel, author and company reports of every quarter with a collection run.
 
     A quarter's reports see the runs up to its end, so an entity that wasn't collected in it
-    keeps the figures of its newest earlier run.  Each quarter is one job over those runs, and
-    its rows are written by ``keep``; the quarters are as few as the calendar allows."""
-    start = F.trunc("snapshot_ts", "quarter").alias("quarter")
+    keeps the figures of its newest earlier run.  The landed rows are decoded once for all
+    quarters; each quarter then reads only the responses that stand at its end, so runs that
+    newer ones replaced cost nothing later on.  ``keep`` writes the decoded responses and each
+    quarter's rows; the quarters are as few as the calendar allows."""
+    read = reduce(Column.__or__, [(F.col("source") == source) & F.col("resource").isin(names) for source, names in READ.items()])
+    final = keep(final_by_quarter(responses.filter(read)), "quarter-responses")
     result = None
-    for row in responses.select(start).distinct().orderBy("quarter").collect():
+    for row in responses.select(F.trunc("snapshot_ts", "quarter").alias("quarter")).distinct().orderBy("quarter").collect():
         quarter = F.lit(row["quarter"])
-        seen = responses.filter(F.col("snapshot_ts") < F.add_months(quarter, 3).cast("timestamp"))
+        seen = standing(final, quarter)
         reports = {
             "video_report": video_report(channels, seen, keep=keep)[0],
             "article_report": article_report(seen)[0],
             "company_followers_report": followers_report(companies, seen)[0],
         }
-        for name, report in reports.items():
-            rows = measures(report).select(quarter.alias("quarter"), F.lit(name).alias("report"), "entity_id", "year", "metric", "value")
-            rows = keep(rows, "quarter-report")
-            result = rows if result is None else result.unionByName(rows)
+        rows = [
+            measures(report).select(quarter.alias("quarter"), F.lit(name).alias("report"), "entity_id", "year", "metric", "value")
+            for name, report in reports.items()
+        ]
+        rows = keep(reduce(DataFrame.unionByName, rows), "quarter-reports")
+        result = rows if result is None else result.unionByName(rows)
     if result is None:
         columns = "quarter date, report string, entity_id string, year string, metric string, value bigint"
         return responses.sparkSession.createDataFrame([], columns)

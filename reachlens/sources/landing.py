@@ -16,7 +16,7 @@ key, so a hot entity with many items or pages spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.json import is_json_object
@@ -57,6 +57,28 @@ def usable_condition(status: Column, body: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False)) & is_json_object(body)
 
 
+def final_by_quarter(responses: DataFrame) -> DataFrame:
+    """The final requests as they stood at the end of every quarter, each stored once.
+
+    Like ``final_responses`` for each quarter's newest run per entity, with the ``quarter`` of
+    that run and ``until``, the entity's next quarter with a run (null if none): the rows hold
+    from the one up to, not including, the other.  See ``standing``."""
+    rows = responses.select(*REQUEST_KEY, "attempt", "snapshot_ts", "status", "body")
+    quarter = F.trunc("snapshot_ts", "quarter").alias("quarter")
+    runs = rows.groupBy(*ENTITY_KEY, quarter).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    following = F.lead("quarter").over(Window.partitionBy(*ENTITY_KEY).orderBy("quarter"))
+    current = rows.join(runs.withColumn("until", following), ENTITY_KEY + ["snapshot_ts"])
+    period, rest = ["quarter", "until"], ["attempt", "snapshot_ts", "status", "body"]
+    last = current.groupBy(*REQUEST_KEY, *period).agg(F.max_by(F.struct(*rest), "attempt").alias("final"))
+    last = last.select(*REQUEST_KEY, *period, *[F.col(f"final.{c}").alias(c) for c in rest])
+    return last.withColumn("usable", usable_condition(F.col("status"), F.col("body")))
+
+
+def standing(final: DataFrame, quarter: Column) -> DataFrame:
+    """Those rows of ``final_by_quarter`` that hold at the end of ``quarter``."""
+    return final.filter((F.col("quarter") <= quarter) & (F.col("until").isNull() | (F.col("until") > quarter)))
+
+
 def reject_reason(status: Column) -> Column:
     return F.when(status != 200, F.lit("http_error")).otherwise(F.lit("bad_json"))
 

@@ -12,6 +12,7 @@ from reachlens.operators.social import engagement_yearly
 from reachlens.plans.blog import article_report
 from reachlens.plans.history import measures, report_history, reports_by_quarter
 from reachlens.plans.youtube import video_report
+from reachlens.sources.landing import final_by_quarter, final_responses, standing
 from tests.builders import resp, responses, table
 
 RUNS = [dt.datetime(2026, month, 1, 2) for month in (1, 4, 7, 10)]
@@ -97,6 +98,28 @@ def test_reports_of_each_quarter(spark):
     assert reports_by_quarter(channels, companies, responses(spark, []), keep).count() == 0
 
 
+def test_responses_are_decoded_once_for_all_quarters(spark):
+    rows = [
+        resp("youtube", "channel", "a", {"run": 0}, ts=RUNS[0]),
+        resp("youtube", "channel", "a", "too many", status=429, ts=RUNS[2]),
+        resp("youtube", "channel", "a", {"run": 2}, attempt=1, ts=RUNS[2]),
+        resp("youtube", "channel", "a", {"run": "early"}, ts=RUNS[2] - dt.timedelta(hours=3)),
+        resp("youtube", "channel", "a", {"run": "late"}, ts=RUNS[2] + dt.timedelta(days=9)),
+        resp("youtube", "channel", "b", "error", status=500, ts=RUNS[1]),
+        resp("youtube", "channel", "b", "error", status=500, ts=RUNS[1]),
+        resp("medium", "user", "a", {"run": 3}, ts=RUNS[3]),
+    ]
+    landed = responses(spark, rows).repartition(3)
+    stored = final_by_quarter(landed)
+    # a run that holds for several quarters is one row
+    assert stored.count() == 5
+    for run in RUNS:
+        end = (run + dt.timedelta(days=95)).replace(day=1, hour=0)
+        want = final_responses(landed.filter(F.col("snapshot_ts") < F.lit(end.isoformat(" ")).cast("timestamp")))
+        got = standing(stored, F.lit(run.date())).select(want.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_last_quarter_equals_the_reports_of_today(spark, odd_dir):
     history = report_history(spark, odd_dir)
     last = history.filter(F.col("quarter") == history.agg(F.max("quarter")).first()[0])
